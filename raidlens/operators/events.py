@@ -11,7 +11,7 @@ Field positions: c2 acting unit, c10 spell, c25 amount.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from raidlens.functions.fields import (
@@ -44,10 +44,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["log_id", "line_no"])
 
 
-def _event_part(i: int) -> Column:
-    return F.regexp_extract(F.col("c0"), EVENT_PATTERN, i)
-
-
 def tokenize(lines: DataFrame) -> DataFrame:
     """Adds the field tokens and whether all quotes are closed (narrow)."""
     return lines.withColumn("_tok", field_tokens(F.col("line"))).withColumn(
@@ -85,15 +81,19 @@ def _classified(lines: DataFrame) -> DataFrame:
     """
     df = with_fields(tokenize(spread(lines)), (0, SOURCE_FIELD, SPELL_FIELD, AMOUNT_FIELD))
     matched = F.col("_closed") & F.coalesce(F.col("c0").rlike(EVENT_PATTERN), F.lit(False))
+    # Once the pattern matched, the parts sit at known places: cut, not re-match.
+    date = F.substring_index("c0", " ", 1)
+    clock = F.substring_index(F.substring_index("c0", " ", 2), " ", -1)
+    rest = F.ltrim(F.expr("substr(c0, length(substring_index(c0, ' ', 2)) + 2)"))
     df = df.withColumns(
         {
-            "_month": F.when(matched, _event_part(1).cast("int")),
-            "_day": F.when(matched, _event_part(2).cast("int")),
-            "_hour": F.when(matched, _event_part(3).cast("int")),
-            "_minute": F.when(matched, _event_part(4).cast("int")),
-            "_sec": F.when(matched, _event_part(5).cast("int")),
-            "_milli": F.when(matched, _event_part(6).cast("int")),
-            "_name": F.when(matched, _event_part(7)),
+            "_month": F.when(matched, F.substring_index(date, "/", 1).cast("int")),
+            "_day": F.when(matched, F.substring_index(date, "/", -1).cast("int")),
+            "_hour": F.when(matched, F.substring(clock, 1, 2).cast("int")),
+            "_minute": F.when(matched, F.substring(clock, 4, 2).cast("int")),
+            "_sec": F.when(matched, F.substring(clock, 7, 2).cast("int")),
+            "_milli": F.when(matched, F.substring(clock, 10, 3).cast("int")),
+            "_name": F.when(matched, rest),
         }
     )
     in_range = (
@@ -120,13 +120,25 @@ def barrier(df: DataFrame, keep: list[str], computed: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
-def log_year_basis(classified: DataFrame, log_files: DataFrame | None, year: int) -> DataFrame:
-    """Per log: its start year and the month of its first valid line.
+def log_year_basis(lines: DataFrame, log_files: DataFrame | None, year: int) -> DataFrame:
+    """Per log: its start year and the month of its first line with a valid first field.
 
-    A partial aggregate (min_by over line_no) per task, then one row per log.
+    Only the first field is read (the text before the first comma; an event's
+    first field never holds a quote), so this branch costs one short regex per
+    line instead of a second full parse. A partial aggregate (min_by over
+    line_no) per task, then one row per log.
     """
-    ref = classified.groupBy("log_id").agg(
-        F.min_by(F.col("_month"), F.when(F.col("_form"), F.col("line_no"))).alias("_ref_month")
+    c0 = F.regexp_extract(F.col("line"), r"^([^,]*)", 1)
+    valid = c0.rlike(EVENT_PATTERN)
+    month = F.regexp_extract(c0, EVENT_PATTERN, 1).try_cast("int")
+    day = F.regexp_extract(c0, EVENT_PATTERN, 2).try_cast("int")
+    clock = [F.regexp_extract(c0, EVENT_PATTERN, i).try_cast("int") for i in (3, 4, 5)]
+    ok = valid & month.between(1, 12) & day.between(1, 31) & (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60)
+    ref = (
+        lines.where(F.col("line").isNotNull())
+        .select("log_id", "line_no", F.when(ok, month).alias("_m"))
+        .groupBy("log_id")
+        .agg(F.min_by(F.col("_m"), F.when(F.col("_m").isNotNull(), F.col("line_no"))).alias("_ref_month"))
     )
     if log_files is None:
         return ref.withColumn("_start_year", F.lit(year))
@@ -166,7 +178,7 @@ def parse_lines(lines: DataFrame, log_files: DataFrame | None = None, year: int
     pruned by Catalyst, so callers pay only for what they read.
     """
     classified = _classified(lines)
-    basis = log_year_basis(classified, log_files, year)
+    basis = log_year_basis(lines, log_files, year)
     df = _with_timestamps(classified, basis)
     df = df.withColumns(
         {
