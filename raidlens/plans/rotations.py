@@ -58,7 +58,3 @@ def maximal_rotations(spark: SparkSession, folder: str) -> DataFrame:
     return rotations.maximal_rotations(sequences_of(LogTables(spark, folder)))
 
 
-def rotation_mining_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All frequent rotations of lengths two to five for every non-boss actor."""
-    pats = rotations.frequent_rotations(sequences_of(LogTables(spark, folder)), 2, 5)
-    return pats.select("log_id", "encounter_no", "source", "n", "pattern_text", "support")
