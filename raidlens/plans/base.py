@@ -2,8 +2,11 @@
 
 ``LogTables`` builds, lazily and once per job, the DataFrames most jobs start
 from: distinct typed events, encounters, and the two slices of each
-encounter. Nothing runs until a job's result is written or collected, and
-Catalyst prunes whatever a job does not read (the raw line, for example).
+encounter. The typed events and the encounters are written once per job as Parquet
+tables in the shared checkpoint folder and read back: every later branch of
+the plan (marker pairing, both slices, meters) then scans a columnar table,
+reading only the columns it needs, instead of re-parsing raw text, and the
+lineage is cut so a lost executor never forces a re-parse.
 """
 
 from __future__ import annotations
@@ -15,17 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from raidlens.operators import encounters as enc_ops
 from raidlens.operators import events as ev_ops
 from raidlens.operators import slicing
-from raidlens.session import configure
+from raidlens.session import configure, scratch_path
 from raidlens.sources import tables
 
 
 class LogTables:
     """Lazily built DataFrames over the tables stored in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, year: int = ev_ops.DEFAULT_YEAR):
+    def __init__(self, spark: SparkSession, folder: str, year: int = ev_ops.DEFAULT_YEAR, materialize: bool = True):
         self.spark = configure(spark)
         self.folder = folder
         self.year = year
+        self.materialize = materialize
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written once to a fresh Parquet table and read back."""
+        if not self.materialize:
+            return df
+        path = scratch_path(self.spark, label)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -51,7 +63,7 @@ class LogTables:
     @cached_property
     def events(self) -> DataFrame:
         """Typed events plus their raw line (pruned when unused)."""
-        return ev_ops.events_with_line(self.lines, self.log_files, self.year)
+        return self.stored(ev_ops.events_with_line(self.lines, self.log_files, self.year), "events")
 
     @cached_property
     def combat_events(self) -> DataFrame:
@@ -59,7 +71,7 @@ class LogTables:
 
     @cached_property
     def encounters(self) -> DataFrame:
-        return enc_ops.encounters(self.combat_events)
+        return self.stored(enc_ops.encounters(self.combat_events), "encounters")
 
     @cached_property
     def fight_by_time(self) -> DataFrame:
