@@ -36,6 +36,10 @@ SPELL_FIELD = 10
 AMOUNT_FIELD = 25
 
 EVENT_COLUMNS = ["log_id", "line_no", "ts", "event_type", "source", "spell", "amount"]
+
+# Text the line-slice totals look for anywhere in a raw line, and the flag
+# column that records it, so the stored event table need not keep the line.
+LINE_TOKENS = {"_HEAL": "has_heal_token", "_DAMAGE": "has_damage_token"}
 FIELD_COLUMNS = [f"c{i}" for i in range(FIELD_COUNT)]
 
 
@@ -196,6 +200,12 @@ def events_with_line(lines: DataFrame, log_files: DataFrame | None = None, year:
     return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, "line")
 
 
+def events_with_tokens(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Typed events plus one flag per entry of ``LINE_TOKENS`` (raw line contains it)."""
+    flags = [F.col("line").contains(token).alias(flag) for token, flag in LINE_TOKENS.items()]
+    return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, *flags)
+
+
 def combat_events(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """One typed event per distinct line that forms one.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from raidlens.functions.names import lower_text, substrings_of
+from raidlens.operators.events import LINE_TOKENS
 
 METER_COLUMNS = ["log_id", "encounter_no", "boss", "source", "total", "duration_s", "rate"]
 ENC_KEY = ["log_id", "encounter_no"]
@@ -72,11 +73,15 @@ def rate_bars(hps: DataFrame, dps: DataFrame, top: int = 100) -> DataFrame:
 def totals_by_line(fight_by_line: DataFrame, token: str) -> DataFrame:
     """Per (encounter, actor) sum over line-slice rows whose raw line contains ``token``.
 
+    Uses the stored flag for ``token`` when the rows carry one, else the raw line.
+
     The actor must not contain the boss's name (adds named after the boss
     drop out). Players, pets and other units all count.
     """
+    flag = LINE_TOKENS.get(token)
+    has_token = F.col(flag) if flag in fight_by_line.columns else F.col("line").contains(token)
     rows = fight_by_line.where(
-        F.col("line").contains(token)
+        has_token
         & F.col("source").isNotNull()
         & ~F.col("source").contains(F.col("boss"))
     )

@@ -49,6 +49,8 @@ def spell_casts(fight_by_line: DataFrame, player: str | None = None, match: str
     elif match == "line":
         if player is None:
             raise ValueError("match='line' needs a player")
+        if "line" not in fight_by_line.columns:
+            raise ValueError("match='line' needs slice rows that carry the raw line")
         rows = rows.where(F.col("line").contains(F.lit(player)))
         actor = F.lit(player)
     else:

@@ -62,8 +62,8 @@ class LogTables:
 
     @cached_property
     def events(self) -> DataFrame:
-        """Typed events plus their raw line (pruned when unused)."""
-        return self.stored(ev_ops.events_with_line(self.lines, self.log_files, self.year), "events")
+        """Typed events plus the line-token flags, stored once per job."""
+        return self.stored(ev_ops.events_with_tokens(self.lines, self.log_files, self.year), "events")
 
     @cached_property
     def combat_events(self) -> DataFrame:
@@ -79,5 +79,5 @@ class LogTables:
 
     @cached_property
     def fight_by_line(self) -> DataFrame:
-        """Line-slice rows, with the raw line for the token rules."""
+        """Line-slice rows, with the line-token flags."""
         return slicing.slice_by_line(self.events, self.encounters)
