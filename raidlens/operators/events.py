@@ -61,14 +61,16 @@ def with_fields(tokenized: DataFrame, positions=range(FIELD_COUNT)) -> DataFrame
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Round-robin the raw lines when the scan yields fewer tasks than cores.
+    """Spread the raw lines over the cores when the scan yields fewer tasks than that.
 
     A large input already arrives in many splits and is left alone; a small
-    table stored as one row group would otherwise be parsed by one task.
+    table stored as one row group would otherwise be parsed by one task. The
+    spread hashes (log_id, line_no), the key the later de-duplication needs,
+    so that step then runs without another shuffle.
     """
     target = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target)
+        return lines.repartition(target, "log_id", "line_no")
     return lines
 
 

@@ -12,7 +12,8 @@ from raidlens.plans.base import LogTables
 
 def combat_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line parsed into one typed event; copies count once."""
-    return LogTables(spark, folder).combat_events
+    t = LogTables(spark, folder)
+    return ev_ops.combat_events(t.lines, t.log_files, t.year)
 
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,8 @@ def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def encounter_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Every encounter start and end marker."""
-    return enc_ops.encounter_markers(LogTables(spark, folder).combat_events)
+    t = LogTables(spark, folder)
+    return enc_ops.encounter_markers(ev_ops.combat_events(t.lines, t.log_files, t.year))
 
 
 def encounters(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +57,8 @@ def encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_encounter(spark: SparkSession, folder: str) -> DataFrame:
     """The single-fight rule: first start and first end of each log, independently."""
-    return enc_ops.first_encounter(LogTables(spark, folder).combat_events)
+    t = LogTables(spark, folder)
+    return enc_ops.first_encounter(ev_ops.combat_events(t.lines, t.log_files, t.year))
 
 
 def unpaired_markers(spark: SparkSession, folder: str) -> DataFrame:
