@@ -115,7 +115,7 @@ def boss_top_players(dps: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def rank_in_groups(df: DataFrame, group: str, value: str, ranges: int = 64) -> DataFrame:
+def rank_in_groups(df: DataFrame, group: str, value: str, ranges: int = 256) -> DataFrame:
     """Adds ``_smaller`` (rows of the group with a smaller value) and ``_m`` (group size).
 
     A window over a whole group would send a large group to one task. The

@@ -142,3 +142,123 @@ REFERENCE_SQL = {
     "healing_timeline": HEALING_TIMELINE_SQL,
     "boss_fight_stats": BOSS_FIGHT_STATS_SQL,
 }
+
+FIGHT_BY_LINE_CTE = ENCOUNTERS_CTE + """,
+line_fight AS (
+  SELECT e.log_id, n.encounter_no, n.boss, n.duration_s, e.line_no, e.ts, e.event_type, e.source, e.spell, e.amount, e.line
+  FROM events e JOIN enc n ON e.log_id = n.log_id AND e.line_no > n.start_line AND e.line_no < n.end_line
+),
+casts AS (
+  SELECT log_id, encounter_no, source, line_no, spell,
+         CAST(row_number() OVER (PARTITION BY log_id, encounter_no, source ORDER BY line_no) - 1 AS BIGINT) AS cast_no
+  FROM line_fight
+  WHERE event_type = 'SPELL_DAMAGE' AND spell IS NOT NULL AND source IS NOT NULL AND NOT contains(source, boss)
+)"""
+
+
+def _line_totals(token: str) -> str:
+    return f"""WITH {FIGHT_BY_LINE_CTE}
+SELECT log_id, encounter_no, source, CAST(SUM(amount) AS BIGINT) AS total
+FROM line_fight WHERE contains(line, '{token}') AND source IS NOT NULL AND NOT contains(source, boss)
+GROUP BY log_id, encounter_no, source"""
+
+
+FIGHT_EVENTS_BY_LINE_SQL = f"""WITH {FIGHT_BY_LINE_CTE}
+SELECT log_id, encounter_no, boss, duration_s, line_no, ts, event_type, source, spell, amount FROM line_fight"""
+
+DAMAGE_TOTALS_BY_LINE_SQL = _line_totals("_DAMAGE")
+
+HEALING_TOTALS_BY_LINE_SQL = _line_totals("_HEAL")
+
+UNPAIRED_MARKERS_SQL = f"""WITH {ENCOUNTERS_CTE}
+SELECT m.log_id, m.line_no, m.ts, m.kind, m.boss FROM markers m
+WHERE NOT EXISTS (SELECT 1 FROM enc n WHERE n.log_id = m.log_id AND m.line_no IN (n.start_line, n.end_line))"""
+
+FIRST_ENCOUNTER_SQL = f"""WITH {ENCOUNTERS_CTE},
+firsts AS (
+  SELECT log_id,
+         arg_min(line_no, line_no) FILTER (WHERE kind = 'start') AS start_line,
+         arg_min(boss, line_no) FILTER (WHERE kind = 'start') AS boss,
+         arg_min(ts, line_no) FILTER (WHERE kind = 'start') AS start_ts,
+         arg_min(line_no, line_no) FILTER (WHERE kind = 'end') AS end_line,
+         arg_min(ts, line_no) FILTER (WHERE kind = 'end') AS end_ts
+  FROM markers GROUP BY log_id
+),
+paired AS (
+  SELECT *, CAST(epoch(date_trunc('second', end_ts)) - epoch(date_trunc('second', start_ts)) AS BIGINT) AS duration_s
+  FROM firsts WHERE start_line IS NOT NULL AND end_line IS NOT NULL
+)
+SELECT log_id, CAST(1 AS BIGINT) AS encounter_no, boss, start_line, end_line, start_ts, end_ts, duration_s,
+       CAST(trunc(duration_s / 60) AS BIGINT) AS minutes, CAST(duration_s % 60 AS BIGINT) AS seconds
+FROM paired"""
+
+ACTIVE_SECONDS_SQL = f"""WITH {ENCOUNTERS_CTE}
+SELECT DISTINCT log_id, encounter_no, date_trunc('second', ts) AS second FROM fight"""
+
+RAID_SIZE_PER_FIGHT_SQL = f"""WITH {ENCOUNTERS_CTE},
+players AS (SELECT * FROM fight WHERE contains(source, '-') AND source <> boss)
+SELECT n.log_id, n.encounter_no,
+       CAST(COUNT(DISTINCT p.source) AS BIGINT) AS players,
+       CAST(COUNT(DISTINCT p.source) FILTER (WHERE ends_with(p.event_type, 'HEAL')) AS BIGINT) AS healers,
+       CAST(COUNT(DISTINCT p.source) FILTER (WHERE ends_with(p.event_type, 'DAMAGE')) AS BIGINT) AS damagers
+FROM enc n LEFT JOIN players p ON p.log_id = n.log_id AND p.encounter_no = n.encounter_no
+GROUP BY n.log_id, n.encounter_no"""
+
+FREQUENT_ROTATIONS_SQL = f"""WITH {FIGHT_BY_LINE_CTE},
+runs AS (
+  SELECT log_id, encounter_no, source, cast_no,
+         [spell, lead(spell, 1) OVER w, lead(spell, 2) OVER w, lead(spell, 3) OVER w, lead(spell, 4) OVER w] AS nexts
+  FROM casts WINDOW w AS (PARTITION BY log_id, encounter_no, source ORDER BY cast_no)
+),
+sized AS (
+  SELECT log_id, encounter_no, source, n, nexts[1:n] AS pattern
+  FROM runs, range(2, 6) AS r(n)
+  WHERE nexts[n] IS NOT NULL
+)
+SELECT log_id, encounter_no, source, CAST(n AS BIGINT) AS n, pattern, array_to_string(pattern, ' > ') AS pattern_text,
+       CAST(COUNT(*) AS BIGINT) AS support
+FROM sized GROUP BY log_id, encounter_no, source, n, pattern HAVING COUNT(*) >= 6"""
+
+NAME_LOOKUP_MATCHES_SQL = f"""WITH {EVENTS_CTE},
+actors AS (SELECT DISTINCT log_id, source FROM events WHERE source IS NOT NULL)
+SELECT l.lookup_id, l.log_id, a.source
+FROM name_lookups l JOIN actors a ON a.log_id = l.log_id
+WHERE l.name IS NOT NULL AND length(l.name) > 0 AND contains(lower(a.source), lower(l.name))"""
+
+TERM_LINE_COUNTS_SQL = """
+WITH raw AS (SELECT DISTINCT log_id, line_no, line FROM combat_log WHERE line IS NOT NULL)
+SELECT l.lookup_id, l.log_id, l.name,
+       CAST((SELECT COUNT(*) FROM raw r WHERE r.log_id = l.log_id AND contains(r.line, l.name)) AS BIGINT) AS n_lines
+FROM name_lookups l WHERE l.name IS NOT NULL"""
+
+MALFORMED_LINES_SQL = f"""WITH {EVENTS_CTE},
+reasons AS (
+  SELECT r.log_id, r.line_no, r.line,
+    CASE
+      WHEN r.line IS NULL OR regexp_matches(r.line, '^\\s*$') THEN 'blank'
+      WHEN r.line = '{",".join(f"c{i}" for i in range(26))}' THEN 'header'
+      WHEN f.line_no IS NULL THEN 'unclosed_quote'
+      WHEN f.c0 IS NULL OR NOT regexp_matches(f.c0, '^([^ ]+) ([^ ]+) +([^ ]+)$') THEN 'bad_prefix'
+      ELSE 'bad_time'
+    END AS reason
+  FROM raw r
+  LEFT JOIN fld f ON f.log_id = r.log_id AND f.line_no = r.line_no
+  WHERE NOT EXISTS (SELECT 1 FROM events e WHERE e.log_id = r.log_id AND e.line_no = r.line_no)
+)
+SELECT log_id, line_no, reason, line FROM reasons"""
+
+REFERENCE_SQL.update(
+    {
+        "fight_events_by_line": FIGHT_EVENTS_BY_LINE_SQL,
+        "damage_totals_by_line": DAMAGE_TOTALS_BY_LINE_SQL,
+        "healing_totals_by_line": HEALING_TOTALS_BY_LINE_SQL,
+        "unpaired_markers": UNPAIRED_MARKERS_SQL,
+        "first_encounter": FIRST_ENCOUNTER_SQL,
+        "active_seconds": ACTIVE_SECONDS_SQL,
+        "raid_size_per_fight": RAID_SIZE_PER_FIGHT_SQL,
+        "frequent_rotations": FREQUENT_ROTATIONS_SQL,
+        "name_lookup_matches": NAME_LOOKUP_MATCHES_SQL,
+        "term_line_counts": TERM_LINE_COUNTS_SQL,
+        "malformed_lines": MALFORMED_LINES_SQL,
+    }
+)
