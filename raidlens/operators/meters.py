@@ -32,13 +32,13 @@ def player_rows(fight: DataFrame, kind: str) -> DataFrame:
 
 
 def meter(fight: DataFrame, kind: str) -> DataFrame:
-    """Per (encounter, player): total of non-null amounts and the rate."""
+    """Per (encounter, player): total of non-null amounts and the rate.
+
+    boss and duration_s are fixed per encounter, so grouping by them too keeps
+    the aggregate hash-based (no sort) without changing the groups.
+    """
     rows = player_rows(fight, kind)
-    agg = rows.groupBy(*ENC_KEY, "source").agg(
-        F.sum("amount").alias("total"),
-        F.first("boss").alias("boss"),
-        F.first("duration_s").alias("duration_s"),
-    )
+    agg = rows.groupBy(*ENC_KEY, "boss", "duration_s", "source").agg(F.sum("amount").alias("total"))
     return agg.withColumn("rate", rate_of(F.col("total"), F.col("duration_s"))).select(*METER_COLUMNS)
 
 

@@ -46,10 +46,9 @@ def raid_size_per_fight(enc: DataFrame, fight: DataFrame) -> DataFrame:
 
 def spell_damage_share(player_damage_rows: DataFrame) -> DataFrame:
     """Each player's encounter damage by spell, with each spell's share of the player's total."""
-    per_spell = player_damage_rows.groupBy(*ENC_KEY, "source", "spell").agg(
+    per_spell = player_damage_rows.groupBy(*ENC_KEY, "boss", "source", "spell").agg(
         F.count("*").cast("bigint").alias("events"),
         F.sum("amount").alias("damage"),
-        F.first("boss").alias("boss"),
     )
     total = F.sum("damage").over(Window.partitionBy(*ENC_KEY, "source"))
     return per_spell.withColumn(
