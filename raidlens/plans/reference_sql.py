@@ -262,3 +262,138 @@ REFERENCE_SQL.update(
         "malformed_lines": MALFORMED_LINES_SQL,
     }
 )
+
+SLICE_DISAGREEMENTS_SQL = f"""WITH {FIGHT_BY_LINE_CTE},
+l AS (SELECT log_id, encounter_no, line_no, ts FROM line_fight),
+t AS (SELECT log_id, encounter_no, line_no, ts FROM fight)
+SELECT log_id, encounter_no, line_no, 'line_only' AS side, ts FROM (SELECT * FROM l EXCEPT SELECT * FROM t)
+UNION ALL
+SELECT log_id, encounter_no, line_no, 'time_only' AS side, ts FROM (SELECT * FROM t EXCEPT SELECT * FROM l)"""
+
+OUT_OF_ORDER_LINES_SQL = f"""WITH {EVENTS_CTE},
+prior AS (
+  SELECT log_id, line_no, ts,
+         max(ts) OVER (PARTITION BY log_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts
+  FROM events
+)
+SELECT log_id, line_no, ts, prior_max_ts,
+       CAST(epoch_ms(prior_max_ts) - epoch_ms(ts) AS BIGINT) AS lag_ms
+FROM prior WHERE ts < prior_max_ts"""
+
+EVENT_TYPE_HISTOGRAM_SQL = f"""WITH {ENCOUNTERS_CTE},
+inside AS (SELECT DISTINCT log_id, line_no FROM fight)
+SELECT e.log_id, e.event_type, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(i.line_no) AS BIGINT) AS in_fights, CAST(COUNT(e.amount) AS BIGINT) AS with_amount
+FROM events e LEFT JOIN inside i ON i.log_id = e.log_id AND i.line_no = e.line_no
+GROUP BY e.log_id, e.event_type"""
+
+_TIMELINES_CTE = ENCOUNTERS_CTE + """,
+dmg AS (
+  SELECT log_id, encounter_no, date_trunc('second', ts) AS second, CAST(SUM(amount) AS BIGINT) AS dps
+  FROM fight WHERE contains(lower(event_type), 'damage') GROUP BY ALL
+),
+hl AS (
+  SELECT log_id, encounter_no, date_trunc('second', ts) AS second, CAST(SUM(amount) AS BIGINT) AS hps
+  FROM fight WHERE contains(lower(event_type), 'heal') GROUP BY ALL
+)"""
+
+RAID_SERIES_SQL = f"""WITH {_TIMELINES_CTE},
+origin AS (SELECT log_id, encounter_no, min(second) AS first_second FROM dmg GROUP BY ALL),
+both_series AS (
+  SELECT log_id, encounter_no, 'Damage' AS series, second, dps AS value FROM dmg
+  UNION ALL SELECT log_id, encounter_no, 'Heal' AS series, second, hps AS value FROM hl
+)
+SELECT b.log_id, b.encounter_no, b.series, b.second,
+       CAST(epoch(b.second) - epoch(o.first_second) AS BIGINT) AS elapsed_s, b.value
+FROM both_series b LEFT JOIN origin o USING (log_id, encounter_no)"""
+
+ROLLING_RAID_DPS_SQL = f"""WITH {_TIMELINES_CTE}
+SELECT a.log_id, a.encounter_no, a.second,
+       (SELECT coalesce(SUM(coalesce(b.dps, 0)), 0) FROM dmg b
+        WHERE b.log_id = a.log_id AND b.encounter_no = a.encounter_no
+          AND b.second BETWEEN a.second - INTERVAL 4 SECOND AND a.second) / 5.0 AS rolling_dps
+FROM dmg a"""
+
+PEAK_DAMAGE_WINDOW_SQL = f"""WITH {_TIMELINES_CTE},
+windows AS (
+  SELECT a.log_id, a.encounter_no, a.second AS window_start,
+         (SELECT CAST(SUM(coalesce(b.dps, 0)) AS BIGINT) FROM dmg b
+          WHERE b.log_id = a.log_id AND b.encounter_no = a.encounter_no
+            AND b.second BETWEEN a.second AND a.second + INTERVAL 9 SECOND) AS window_damage
+  FROM dmg a
+)
+SELECT log_id, encounter_no, window_start, window_damage FROM (
+  SELECT *, row_number() OVER (PARTITION BY log_id, encounter_no ORDER BY window_damage DESC, window_start) AS r
+  FROM windows) WHERE r = 1"""
+
+
+def _lookup_rate(kind: str) -> str:
+    return f"""WITH {ENCOUNTERS_CTE},
+matched AS (
+  SELECT l.lookup_id, l.log_id, f.encounter_no, l.name, f.amount, f.duration_s
+  FROM name_lookups l JOIN fight f ON f.log_id = l.log_id
+  WHERE l.name IS NOT NULL AND length(l.name) > 0 AND contains(lower(f.event_type), '{kind}')
+    AND contains(lower(f.source), lower(l.name))
+)
+SELECT lookup_id, log_id, encounter_no, name, CAST(COUNT(*) AS BIGINT) AS n_events, CAST(SUM(amount) AS BIGINT) AS total,
+       CASE WHEN max(duration_s) = 0 OR SUM(amount) IS NULL THEN NULL ELSE CAST(SUM(amount) AS DOUBLE) / max(duration_s) END AS rate
+FROM matched GROUP BY lookup_id, log_id, encounter_no, name HAVING COUNT(*) > 1"""
+
+
+PLAYER_DPS_LOOKUP_SQL = _lookup_rate("damage")
+
+PLAYER_HPS_LOOKUP_SQL = _lookup_rate("heal")
+
+SPELL_DAMAGE_SHARE_SQL = f"""WITH {ENCOUNTERS_CTE},
+rows_ AS (SELECT * FROM fight WHERE ends_with(event_type, 'DAMAGE') AND contains(source, '-') AND source <> boss),
+per AS (
+  SELECT log_id, encounter_no, source, spell, CAST(COUNT(*) AS BIGINT) AS events, CAST(SUM(amount) AS BIGINT) AS damage
+  FROM rows_ GROUP BY log_id, encounter_no, source, spell
+),
+tot AS (SELECT log_id, encounter_no, source, SUM(amount) AS total FROM rows_ GROUP BY ALL)
+SELECT p.log_id, p.encounter_no, p.source, p.spell, p.events, p.damage,
+       CASE WHEN p.damage IS NULL OR t.total IS NULL OR t.total = 0 THEN NULL ELSE CAST(p.damage AS DOUBLE) / t.total END AS share
+FROM per p JOIN tot t USING (log_id, encounter_no, source)"""
+
+_METERS_CTE = ENCOUNTERS_CTE + f""",
+dps AS ({_meter('DAMAGE')}),
+hps AS ({_meter('HEAL')}),
+players AS (SELECT log_id, encounter_no, source FROM dps UNION SELECT log_id, encounter_no, source FROM hps)"""
+
+DAILY_ACTIVITY_SQL = f"""WITH {_METERS_CTE},
+days AS (SELECT log_id, encounter_no, CAST(start_ts AS DATE) AS day FROM enc)
+SELECT d.day, CAST(COUNT(*) AS BIGINT) AS encounters, CAST(COUNT(DISTINCT d.log_id) AS BIGINT) AS logs,
+       CAST((SELECT COUNT(DISTINCT p.source) FROM players p JOIN days x USING (log_id, encounter_no) WHERE x.day = d.day) AS BIGINT) AS players,
+       CAST((SELECT SUM(m.total) FROM dps m JOIN days x USING (log_id, encounter_no) WHERE x.day = d.day) AS BIGINT) AS damage
+FROM days d GROUP BY d.day"""
+
+LOG_SUMMARY_SQL = f"""WITH {_METERS_CTE}
+SELECT f.log_id, f.file_name, f.uploader, f.region,
+       CAST((SELECT COUNT(*) FROM enc n WHERE n.log_id = f.log_id) AS BIGINT) AS encounters,
+       CAST((SELECT COUNT(DISTINCT n.boss) FROM enc n WHERE n.log_id = f.log_id) AS BIGINT) AS bosses,
+       CAST((SELECT COUNT(DISTINCT p.source) FROM players p WHERE p.log_id = f.log_id) AS BIGINT) AS players,
+       (SELECT min(e.ts) FROM events e WHERE e.log_id = f.log_id) AS first_ts,
+       (SELECT max(e.ts) FROM events e WHERE e.log_id = f.log_id) AS last_ts
+FROM log_files f"""
+
+DUPLICATE_LINE_COPIES_SQL = """
+SELECT log_id, line_no, CAST(COUNT(*) AS BIGINT) AS copies,
+       (COUNT(DISTINCT coalesce(line, chr(0))) = 1) AS same_text
+FROM combat_log GROUP BY log_id, line_no HAVING COUNT(*) > 1"""
+
+REFERENCE_SQL.update(
+    {
+        "slice_disagreements": SLICE_DISAGREEMENTS_SQL,
+        "out_of_order_lines": OUT_OF_ORDER_LINES_SQL,
+        "event_type_histogram": EVENT_TYPE_HISTOGRAM_SQL,
+        "raid_series": RAID_SERIES_SQL,
+        "rolling_raid_dps": ROLLING_RAID_DPS_SQL,
+        "peak_damage_window": PEAK_DAMAGE_WINDOW_SQL,
+        "player_dps_lookup": PLAYER_DPS_LOOKUP_SQL,
+        "player_hps_lookup": PLAYER_HPS_LOOKUP_SQL,
+        "spell_damage_share": SPELL_DAMAGE_SHARE_SQL,
+        "daily_activity": DAILY_ACTIVITY_SQL,
+        "log_summary": LOG_SUMMARY_SQL,
+        "duplicate_line_copies": DUPLICATE_LINE_COPIES_SQL,
+    }
+)
