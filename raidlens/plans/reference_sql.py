@@ -397,3 +397,141 @@ REFERENCE_SQL.update(
         "duplicate_line_copies": DUPLICATE_LINE_COPIES_SQL,
     }
 )
+
+_ROTATIONS_CTE = FIGHT_BY_LINE_CTE + """,
+runs AS (
+  SELECT log_id, encounter_no, source, cast_no,
+         [spell, lead(spell, 1) OVER w, lead(spell, 2) OVER w, lead(spell, 3) OVER w, lead(spell, 4) OVER w] AS nexts
+  FROM casts WINDOW w AS (PARTITION BY log_id, encounter_no, source ORDER BY cast_no)
+),
+sized AS (
+  SELECT log_id, encounter_no, source, cast_no, n, nexts[1:n] AS pattern FROM runs, range(2, 6) AS r(n)
+  WHERE nexts[n] IS NOT NULL
+),
+frequent AS (
+  SELECT log_id, encounter_no, source, CAST(n AS BIGINT) AS n, pattern, array_to_string(pattern, ' > ') AS pattern_text,
+         CAST(COUNT(*) AS BIGINT) AS support
+  FROM sized GROUP BY log_id, encounter_no, source, n, pattern HAVING COUNT(*) >= 6
+)"""
+
+
+def _frequent_of_length(n: int) -> str:
+    return f"""WITH {_ROTATIONS_CTE}
+SELECT log_id, encounter_no, source, n, pattern, pattern_text, support FROM frequent WHERE n = {n}"""
+
+
+FREQUENT_PAIRS_SQL = _frequent_of_length(2)
+
+FREQUENT_TRIPLES_SQL = _frequent_of_length(3)
+
+CAST_SEQUENCES_SQL = f"""WITH {FIGHT_BY_LINE_CTE}
+SELECT log_id, encounter_no, source, cast_no, line_no, spell FROM casts"""
+
+CAST_SUCCESSORS_SQL = f"""WITH {FIGHT_BY_LINE_CTE}
+SELECT log_id, encounter_no, source, cast_no, spell,
+       lead(spell, 1) OVER w AS next_1, lead(spell, 2) OVER w AS next_2,
+       lead(spell, 3) OVER w AS next_3, lead(spell, 4) OVER w AS next_4
+FROM casts WINDOW w AS (PARTITION BY log_id, encounter_no, source ORDER BY cast_no)"""
+
+LONGEST_ROTATION_SQL = f"""WITH {_ROTATIONS_CTE},
+best AS (SELECT log_id, encounter_no, source, max(n) AS n FROM frequent GROUP BY ALL)
+SELECT b.log_id, b.encounter_no, b.source, b.n, CAST(COUNT(*) AS BIGINT) AS patterns
+FROM best b JOIN frequent f USING (log_id, encounter_no, source, n) GROUP BY b.log_id, b.encounter_no, b.source, b.n"""
+
+RECURRING_ROTATIONS_SQL = f"""WITH {_ROTATIONS_CTE}
+SELECT source, pattern_text, CAST(min(n) AS BIGINT) AS n, CAST(COUNT(DISTINCT (log_id, encounter_no)) AS BIGINT) AS fights,
+       CAST(SUM(support) AS BIGINT) AS total_support
+FROM frequent GROUP BY source, pattern_text HAVING COUNT(DISTINCT (log_id, encounter_no)) >= 3"""
+
+SPELL_CASTS_SQL = f"""WITH {FIGHT_BY_LINE_CTE}
+SELECT log_id, encounter_no, source, line_no, spell FROM casts"""
+
+HPS_LEADERBOARD_SQL = f"""WITH {ENCOUNTERS_CTE}, meter AS ({_meter('HEAL')}),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY log_id, encounter_no
+                 ORDER BY rate DESC NULLS LAST, source ASC) AS BIGINT) AS rank FROM meter
+)
+SELECT * FROM ranked WHERE rank <= 1000"""
+
+RATE_BARS_SQL = f"""WITH {_METERS_CTE},
+bars AS (
+  SELECT log_id, encounter_no, 'Heal' AS series, source, rate,
+         row_number() OVER (PARTITION BY log_id, encounter_no ORDER BY rate DESC NULLS LAST, source) AS rank FROM hps
+  UNION ALL
+  SELECT log_id, encounter_no, 'Damage' AS series, source, rate,
+         row_number() OVER (PARTITION BY log_id, encounter_no ORDER BY rate DESC NULLS LAST, source) AS rank FROM dps
+)
+SELECT log_id, encounter_no, series, CAST(rank AS BIGINT) AS rank, source, rate FROM bars WHERE rank <= 100"""
+
+BOSS_TOP_PLAYERS_SQL = f"""WITH {_METERS_CTE},
+ranked AS (
+  SELECT boss, source, log_id, encounter_no, rate,
+         row_number() OVER (PARTITION BY boss ORDER BY rate DESC, source, log_id, encounter_no) AS rank
+  FROM dps WHERE rate IS NOT NULL
+)
+SELECT boss, CAST(rank AS BIGINT) AS rank, source, log_id, encounter_no, rate FROM ranked WHERE rank <= 10"""
+
+PULL_OVER_PULL_DPS_SQL = f"""WITH {_METERS_CTE},
+prev AS (
+  SELECT *, lag(encounter_no) OVER w AS prev_encounter_no, lag(rate) OVER w AS prev_rate
+  FROM dps WINDOW w AS (PARTITION BY log_id, boss, source ORDER BY encounter_no)
+)
+SELECT log_id, encounter_no, source, boss, rate, prev_encounter_no, prev_rate, rate - prev_rate AS change FROM prev"""
+
+PLAYER_CAREER_SUMMARY_SQL = f"""WITH {_METERS_CTE},
+fights AS (SELECT source, CAST(COUNT(*) AS BIGINT) AS fights FROM players GROUP BY source),
+dmg AS (
+  SELECT source, CAST(SUM(total) AS BIGINT) AS damage, max(rate) AS best_dps,
+         arg_max(log_id, (rate, -log_id, -encounter_no)) FILTER (WHERE rate IS NOT NULL) AS best_log_id,
+         arg_max(encounter_no, (rate, -log_id, -encounter_no)) FILTER (WHERE rate IS NOT NULL) AS best_encounter_no
+  FROM dps GROUP BY source
+),
+heal AS (SELECT source, CAST(SUM(total) AS BIGINT) AS healing FROM hps GROUP BY source)
+SELECT f.source, f.fights, d.damage, h.healing, d.best_dps, d.best_log_id, d.best_encounter_no
+FROM fights f LEFT JOIN dmg d USING (source) LEFT JOIN heal h USING (source)"""
+
+TOP_SPELLS_BY_BOSS_SQL = f"""WITH {ENCOUNTERS_CTE},
+rows_ AS (SELECT * FROM fight WHERE ends_with(event_type, 'DAMAGE') AND contains(source, '-') AND source <> boss AND spell IS NOT NULL),
+per AS (
+  SELECT boss, spell, CAST(SUM(amount) AS BIGINT) AS damage, CAST(COUNT(DISTINCT (log_id, encounter_no)) AS BIGINT) AS encounters
+  FROM rows_ GROUP BY boss, spell
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY boss ORDER BY damage DESC NULLS LAST, spell) AS rank FROM per)
+SELECT boss, CAST(rank AS BIGINT) AS rank, spell, damage, encounters FROM ranked WHERE rank <= 10"""
+
+ENCOUNTER_MARKERS_SQL = f"""WITH {ENCOUNTERS_CTE}
+SELECT log_id, line_no, ts, kind, boss FROM markers"""
+
+FIGHT_CHRONOLOGY_SQL = f"""WITH {ENCOUNTERS_CTE}
+SELECT log_id, encounter_no,
+       CAST(row_number() OVER (PARTITION BY log_id, encounter_no ORDER BY ts, line_no) AS BIGINT) AS position,
+       line_no, ts, event_type, source, spell, amount
+FROM fight"""
+
+FIGHT_PREVIEW_SQL = f"SELECT * FROM ({FIGHT_CHRONOLOGY_SQL}) WHERE position <= 20"
+
+DISTINCT_SPELLS_SQL = f"""WITH {ENCOUNTERS_CTE}
+SELECT DISTINCT log_id, encounter_no, source, spell FROM fight
+WHERE contains(lower(event_type), 'damage') AND source IS NOT NULL AND spell IS NOT NULL"""
+
+REFERENCE_SQL.update(
+    {
+        "frequent_pairs": FREQUENT_PAIRS_SQL,
+        "frequent_triples": FREQUENT_TRIPLES_SQL,
+        "cast_sequences": CAST_SEQUENCES_SQL,
+        "cast_successors": CAST_SUCCESSORS_SQL,
+        "longest_rotation": LONGEST_ROTATION_SQL,
+        "recurring_rotations": RECURRING_ROTATIONS_SQL,
+        "spell_casts": SPELL_CASTS_SQL,
+        "hps_leaderboard": HPS_LEADERBOARD_SQL,
+        "rate_bars": RATE_BARS_SQL,
+        "boss_top_players": BOSS_TOP_PLAYERS_SQL,
+        "pull_over_pull_dps": PULL_OVER_PULL_DPS_SQL,
+        "player_career_summary": PLAYER_CAREER_SUMMARY_SQL,
+        "top_spells_by_boss": TOP_SPELLS_BY_BOSS_SQL,
+        "encounter_markers": ENCOUNTER_MARKERS_SQL,
+        "fight_chronology": FIGHT_CHRONOLOGY_SQL,
+        "fight_preview": FIGHT_PREVIEW_SQL,
+        "distinct_spells": DISTINCT_SPELLS_SQL,
+    }
+)
