@@ -53,7 +53,7 @@ dated AS (
   WHERE p.mo BETWEEN 1 AND 12 AND p.d >= 1 AND p.h < 24 AND p.mi < 60 AND p.s < 60
 ),
 events AS (
-  SELECT log_id, line_no, line,
+  SELECT log_id, line_no, line, yr, c25,
          make_timestamp(yr, mo, d, h, mi, CAST(s AS DOUBLE)) + to_milliseconds(ms) AS ts,
          name AS event_type, c2 AS source, c10 AS spell,
          CASE WHEN regexp_matches(c25, '^-?[0-9]+$') THEN TRY_CAST(c25 AS BIGINT) END AS amount
@@ -535,3 +535,66 @@ REFERENCE_SQL.update(
         "distinct_spells": DISTINCT_SPELLS_SQL,
     }
 )
+
+_ALL_FIELDS = ", ".join(f"{_field(i)} AS c{i}" for i in range(26))
+
+SPLIT_FIELDS_SQL = f"""WITH raw AS (SELECT DISTINCT log_id, line_no, line FROM combat_log WHERE line IS NOT NULL),
+tok AS (SELECT log_id, line_no, line, regexp_extract_all(',' || line, ',("[^"]*"|[^",][^,]*|)', 1) AS t FROM raw)
+SELECT log_id, line_no, {_ALL_FIELDS} FROM tok WHERE array_to_string(t, ',') = line"""
+
+EVENT_PREFIX_SQL = f"""WITH pre AS (SELECT log_id, line_no, c0 FROM ({SPLIT_FIELDS_SQL}) WHERE c0 IS NOT NULL)
+SELECT log_id, line_no,
+  CASE WHEN regexp_matches(c0, '^([^ ]+) ([^ ]+) +([^ ]+)$') THEN regexp_extract(c0, '^([^ ]+) ([^ ]+) +([^ ]+)$', 1) END AS date,
+  CASE WHEN regexp_matches(c0, '^([^ ]+) ([^ ]+) +([^ ]+)$') THEN regexp_extract(c0, '^([^ ]+) ([^ ]+) +([^ ]+)$', 2) END AS time_of_day,
+  CASE WHEN regexp_matches(c0, '^([^ ]+) ([^ ]+) +([^ ]+)$') THEN regexp_extract(c0, '^([^ ]+) ([^ ]+) +([^ ]+)$', 3) END AS event_type
+FROM pre"""
+
+EVENT_TIMESTAMPS_SQL = f"""WITH {EVENTS_CTE}
+SELECT log_id, line_no, CAST(yr AS INTEGER) AS year, ts, date_trunc('second', ts) AS second FROM events"""
+
+AMOUNT_RULES_SQL = f"""WITH {EVENTS_CTE}
+SELECT log_id, line_no, c25 AS raw,
+       CASE WHEN regexp_matches(c25, '^-?[0-9]+$') THEN TRY_CAST(c25 AS BIGINT) END AS as_long,
+       coalesce(CASE WHEN regexp_matches(c25, '^-?[0-9]+$') THEN TRY_CAST(c25 AS BIGINT) END, 0) AS as_zero,
+       CASE WHEN regexp_matches(c25, '^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$') THEN TRY_CAST(c25 AS DOUBLE) END AS as_double,
+       coalesce(regexp_matches(c25, '^-?[0-9]+$') AND TRY_CAST(c25 AS INTEGER) IS NOT NULL, false) AS strict_ok
+FROM events WHERE c25 IS NOT NULL"""
+
+BOSS_DPS_PERCENTILES_SQL = f"""WITH {_METERS_CTE}
+SELECT log_id, encounter_no, source, boss, rate,
+       CAST(percent_rank() OVER (PARTITION BY boss ORDER BY rate) AS DOUBLE) AS pct
+FROM dps WHERE rate IS NOT NULL"""
+
+ACTOR_TOTALS_REPORT_SQL = f"""SELECT log_id, encounter_no, 'Heal' AS series, source, total FROM ({HEALING_TOTALS_BY_LINE_SQL})
+UNION ALL SELECT log_id, encounter_no, 'Damage' AS series, source, total FROM ({DAMAGE_TOTALS_BY_LINE_SQL})"""
+
+ROTATION_MINING_REPORT_SQL = f"""WITH {_ROTATIONS_CTE}
+SELECT log_id, encounter_no, source, n, pattern_text, support FROM frequent"""
+
+RAID_METER_REPORT_SQL = f"""SELECT log_id, encounter_no, boss, 'Heal' AS series, rank, source, total, rate FROM ({HPS_LEADERBOARD_SQL})
+UNION ALL SELECT log_id, encounter_no, boss, 'Damage' AS series, rank, source, total, rate FROM ({DPS_LEADERBOARD_SQL})"""
+
+LIVE_RAID_METER_SQL = f"""SELECT log_id, encounter_no, series, source, total, rate FROM (
+  SELECT log_id, encounter_no, 'Heal' AS series, source, total, rate FROM ({HPS_METER_SQL})
+  UNION ALL SELECT log_id, encounter_no, 'Damage' AS series, source, total, rate FROM ({DPS_METER_SQL}))"""
+
+LIVE_ENCOUNTER_FEED_SQL = f"""SELECT log_id, encounter_no, boss, start_line, end_line, start_ts, end_ts, duration_s
+FROM ({ENCOUNTERS_SQL})"""
+
+REFERENCE_SQL.update(
+    {
+        "split_fields": SPLIT_FIELDS_SQL,
+        "event_prefix": EVENT_PREFIX_SQL,
+        "event_timestamps": EVENT_TIMESTAMPS_SQL,
+        "amount_rules": AMOUNT_RULES_SQL,
+        "boss_dps_percentiles": BOSS_DPS_PERCENTILES_SQL,
+        "actor_totals_report": ACTOR_TOTALS_REPORT_SQL,
+        "rotation_mining_report": ROTATION_MINING_REPORT_SQL,
+        "raid_meter_report": RAID_METER_REPORT_SQL,
+        "event_table_upsert": COMBAT_EVENTS_SQL,
+        "live_event_ingest": COMBAT_EVENTS_SQL,
+        "live_raid_meter": LIVE_RAID_METER_SQL,
+        "live_encounter_feed": LIVE_ENCOUNTER_FEED_SQL,
+        "live_damage_timeline": DAMAGE_TIMELINE_SQL,
+    }
+)
