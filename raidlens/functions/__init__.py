@@ -11,7 +11,7 @@ from raidlens.functions.fields import (
     is_blank,
     token_field,
 )
-from raidlens.functions.names import contains_text, lower_text, substrings_of
+from raidlens.functions.names import contains_text, lower_text, substrings_of, substrings_of_length
 from raidlens.functions.times import epoch_millis, epoch_seconds, second_of
 
 __all__ = [
@@ -29,5 +29,6 @@ __all__ = [
     "lower_text",
     "second_of",
     "substrings_of",
+    "substrings_of_length",
     "token_field",
 ]

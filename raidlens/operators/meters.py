@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from raidlens.functions.names import lower_text, substrings_of
+from raidlens.functions.names import lower_text, substrings_of_length
 from raidlens.operators.events import LINE_TOKENS
 
 METER_COLUMNS = ["log_id", "encounter_no", "boss", "source", "total", "duration_s", "rate"]
@@ -114,23 +114,26 @@ def search_texts(lookups: DataFrame) -> DataFrame:
     )
 
 
-def name_index(actors: DataFrame) -> DataFrame:
-    """(log_id, needle, source) for every distinct substring of each lower-case actor name.
+def name_index(actors: DataFrame, needles: DataFrame) -> DataFrame:
+    """(log_id, needle, source): substrings of each lower-case actor name, at searched lengths.
 
-    ``actors`` holds distinct (log_id, source). Joining searches on
-    (log_id, needle) finds all actors whose name contains the search text
-    without testing every search against every actor.
+    ``actors`` holds distinct (log_id, source) and ``needles`` distinct
+    (log_id, needle). Only the lengths searched in a log are expanded, and
+    only for logs that have searches, so the index grows with the searches.
+    Joining searches on (log_id, needle) then finds every actor whose name
+    contains the search text without testing every search against every actor.
     """
-    return actors.select(
-        "log_id", "source", F.explode(substrings_of(lower_text(F.col("source")))).alias("needle")
-    )
+    sizes = needles.select("log_id", F.length("needle").alias("_size")).distinct()
+    sized = actors.join(sizes, "log_id")
+    subs = substrings_of_length(lower_text(F.col("source")), F.col("_size"))
+    return sized.select("log_id", "source", F.explode(F.array_distinct(subs)).alias("needle"))
 
 
 def matching_actors(lookups: DataFrame, actors: DataFrame) -> DataFrame:
     """(lookup_id, log_id, source) for each search and each actor of its log it matches."""
     needles = search_texts(lookups).select("lookup_id", "log_id", "needle")
     distinct_needles = needles.select("log_id", "needle").distinct()
-    hits = distinct_needles.join(name_index(actors), ["log_id", "needle"])
+    hits = distinct_needles.join(name_index(actors, distinct_needles), ["log_id", "needle"])
     return needles.join(hits, ["log_id", "needle"]).select("lookup_id", "log_id", "source")
 
 
@@ -147,7 +150,7 @@ def lookup_rates(lookups: DataFrame, fight: DataFrame, kind: str) -> DataFrame:
     )
     actors = per_actor.select("log_id", "source").distinct()
     needles = search_texts(lookups).select("log_id", "needle").distinct()
-    hits = needles.join(name_index(actors), ["log_id", "needle"])
+    hits = needles.join(name_index(actors, needles), ["log_id", "needle"])
     merged = (
         hits.join(per_actor, ["log_id", "source"])
         .groupBy("log_id", "needle", "encounter_no")
