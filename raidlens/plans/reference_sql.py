@@ -598,3 +598,50 @@ REFERENCE_SQL.update(
         "live_damage_timeline": DAMAGE_TIMELINE_SQL,
     }
 )
+
+ACTOR_EVENT_LOOKUP_SQL = f"""WITH {ENCOUNTERS_CTE},
+searched AS (
+  SELECT l.lookup_id, l.log_id, f.encounter_no, f.line_no, f.source, f.event_type, f.amount
+  FROM name_lookups l JOIN fight f ON f.log_id = l.log_id
+  WHERE l.name IS NOT NULL AND length(l.name) > 0 AND contains(lower(f.source), lower(l.name))
+)
+SELECT lookup_id, log_id, encounter_no, 'heal' AS kind, line_no, source, event_type, amount
+FROM searched WHERE contains(lower(event_type), 'heal')
+UNION ALL
+SELECT lookup_id, log_id, encounter_no, 'damage' AS kind, line_no, source, event_type, amount
+FROM searched WHERE contains(lower(event_type), 'damage')"""
+
+LOG_QUALITY_REPORT_SQL = f"""WITH {ENCOUNTERS_CTE},
+per_log AS (SELECT log_id, COUNT(*) AS rows_, COUNT(DISTINCT line_no) AS lines FROM combat_log GROUP BY log_id),
+kinds AS (
+  SELECT log_id,
+         COUNT(*) FILTER (WHERE line IS NULL OR regexp_matches(line, '^\\s*$')) AS blank,
+         COUNT(*) FILTER (WHERE line = '{",".join(f"c{i}" for i in range(26))}') AS header
+  FROM raw GROUP BY log_id
+),
+ev AS (
+  SELECT log_id, COUNT(*) AS events,
+         COUNT(*) FILTER (WHERE (contains(event_type, 'DAMAGE') OR contains(event_type, 'HEAL')) AND amount IS NULL) AS bad_amount
+  FROM events GROUP BY log_id
+),
+late AS (
+  SELECT log_id, COUNT(*) AS late FROM (
+    SELECT log_id, ts, max(ts) OVER (PARTITION BY log_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+    FROM events) WHERE ts < prior GROUP BY log_id
+),
+unpaired AS (
+  SELECT m.log_id, COUNT(*) AS unpaired_markers FROM markers m
+  WHERE NOT EXISTS (SELECT 1 FROM enc n WHERE n.log_id = m.log_id AND m.line_no IN (n.start_line, n.end_line))
+  GROUP BY m.log_id
+)
+SELECT p.log_id, CAST(p.rows_ - p.lines AS BIGINT) AS copies, CAST(p.lines AS BIGINT) AS lines,
+       CAST(coalesce(k.blank, 0) AS BIGINT) AS blank, CAST(coalesce(k.header, 0) AS BIGINT) AS header,
+       CAST(coalesce(e.events, 0) AS BIGINT) AS events,
+       CAST(p.lines - coalesce(k.blank, 0) - coalesce(k.header, 0) - coalesce(e.events, 0) AS BIGINT) AS malformed,
+       CAST(coalesce(e.bad_amount, 0) AS BIGINT) AS bad_amount, CAST(coalesce(l.late, 0) AS BIGINT) AS late,
+       CAST(coalesce(u.unpaired_markers, 0) AS BIGINT) AS unpaired_markers,
+       EXISTS (SELECT 1 FROM log_files f WHERE f.log_id = p.log_id) AS in_catalog
+FROM per_log p LEFT JOIN kinds k USING (log_id) LEFT JOIN ev e USING (log_id)
+LEFT JOIN late l USING (log_id) LEFT JOIN unpaired u USING (log_id)"""
+
+REFERENCE_SQL.update({"actor_event_lookup": ACTOR_EVENT_LOOKUP_SQL, "log_quality_report": LOG_QUALITY_REPORT_SQL})
