@@ -15,10 +15,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from raidlens import session
 from raidlens.operators import encounters as enc_ops
 from raidlens.operators import events as ev_ops
 from raidlens.operators import slicing
-from raidlens.session import configure, scratch_path
+
+from raidlens.session import configure
 from raidlens.sources import tables
 
 
@@ -35,9 +37,7 @@ class LogTables:
         """``df`` written once to a fresh Parquet table and read back."""
         if not self.materialize:
             return df
-        path = scratch_path(self.spark, label)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return session.stored(df, label)
 
     @cached_property
     def lines(self) -> DataFrame:
