@@ -161,7 +161,7 @@ def tables(pairs: np.ndarray, classes: int, seed: int = 5) -> tuple[np.ndarray,
     reached = counts @ member
     kinds = (counts > 0) @ member + 1.0  # Witten-Bell: the more different followers, the more is left to the rest
     within = np.log((counts + kinds[:, own] * share) / (reached + kinds)[:, own])
-    common = (total @ member) / total.sum()
+    common = np.maximum((total @ member) / total.sum(), 1e-12)  # a class may be empty
     after, open_ = reached.sum(axis=1, keepdims=True), (reached > 0).sum(axis=1, keepdims=True) + 1.0
     prior = np.log((reached + open_ * common) / (after + open_))
     return own, prior.astype(np.float32), within.astype(np.float32)

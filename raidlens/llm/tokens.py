@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -14,20 +18,50 @@ def vocabulary_path(path: str | None = None, name: str = VOCABULARY) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# The split pattern that belongs to the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def whole_words(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Encodes words on their own with a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    return lambda words: [array("I", x.ids).tobytes() for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+
+def spaced_words(path: str) -> Callable[[list[str]], list[bytes]]:
+    """Encodes words, each with a space before it, with a file of byte-pair ranks.
+
+    All words are encoded as one text: only the first id of a word starts with a space.
+    """
+    import tiktoken
+
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    opens = np.zeros(max(ranks.values()) + 1, bool)
+    opens[[i for token, i in ranks.items() if token.startswith(b" ")]] = True
+
+    def encode(words: list[str]) -> list[bytes]:
+        ids = np.array(encoding.encode_ordinary(" " + " ".join(words)), np.uint32)
+        data, at = ids.tobytes(), [*(4 * np.flatnonzero(opens[ids])).tolist(), 4 * len(ids)]
+        return [data[a:b] for a, b in zip(at, at[1:])]
+
+    return encode
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of the words it has seen.
 
-    The tokenizer never joins characters across white space, so the ids of a text are those
-    of its words in order, and frequent words are looked up instead of encoded again. The
-    memory of words is emptied when it is full.
+    The tokenizers never join characters across white space, so the ids of a text are those of its
+    words in order, and frequent words are looked up instead of encoded again. The memory of words
+    is emptied when it is full.
     """
 
-    def __init__(self, path: str, before: str = "", remember: int = 400_000):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.before = before  # put before each word when it is encoded
+    def __init__(self, path: str, remember: int = 1_000_000):
+        self.encode = spaced_words(path) if path.endswith(".tiktoken") else whole_words(path)
         self.remember = remember
         self.known: dict[str, bytes] = {}
 
@@ -39,9 +73,7 @@ class WordEncoder:
             if len(self.known) > self.remember:
                 self.known.clear()
             new = list({w for w in words if w not in self.known})
-            found = self.tokenizer.encode_batch([self.before + w for w in new], add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                self.known[word] = array("I", encoding.ids).tobytes()
+            self.known.update(zip(new, self.encode(new)))
             return b"".join([self.known[w] for w in words])
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
@@ -50,6 +82,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, before: str = "") -> WordEncoder:
+def encoder(path: str) -> WordEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return WordEncoder(path, before)
+    return WordEncoder(path)

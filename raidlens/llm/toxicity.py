@@ -95,7 +95,7 @@ def label_model(v: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
     Expectation-maximization over how often each voter speaks up in toxic and in clean texts. Voters
     that agree beyond what the classes explain share their weight, so copies of one voter count once.
     """
-    p = np.clip(v.mean(axis=1) * 2, 0.02, 0.98)
+    p = np.where(v.any(axis=1), 0.95, 0.02)
     weight = np.ones(v.shape[1])
     for _ in range(rounds):
         hit = (p @ v + 0.5) / (p.sum() + 1)
@@ -103,7 +103,7 @@ def label_model(v: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
         rest = v - np.outer(p, hit) - np.outer(1 - p, false)
         spread = np.sqrt((rest * rest).mean(axis=0)) + 1e-6
         together = (rest.T @ rest) / len(v) / np.outer(spread, spread)
-        weight = 1 / np.clip(np.clip(together, 0, 1).sum(axis=1), 1, None)
+        weight = np.clip(np.clip(together, 0, 1).sum(axis=1), 1, None) ** -0.5
         says = v @ (weight * np.log(hit / false)) + (1 - v) @ (weight * np.log((1 - hit) / (1 - false)))
         p = 1 / (1 + np.exp(-np.clip(says + np.log(prior / (1 - prior)), -30, 30)))
     return p
