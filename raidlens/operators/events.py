@@ -1,10 +1,10 @@
 """From raw log lines to typed events.
 
-The chain is narrow column work plus two shuffles: one that keeps a single
-copy of each (log_id, line_no) and one small per-log aggregate (the month of
-a log's first valid line, used to roll the year over at New Year) that is
-joined back on ``log_id``. Adaptive execution broadcasts the per-log table
-while it is small and splits the hot log at the join when it is not.
+Copies of a line are removed first, by (log_id, line_no), so the lines of a
+large log are spread over all tasks before they are parsed. The month of a
+log's first valid line, used to roll the year over at New Year, is a small
+per-log table that is joined last. Adaptive execution broadcasts it while it is
+small and splits the large log at the join when it is not.
 
 Field positions: c2 acting unit, c10 spell, c25 amount.
 """
@@ -27,6 +27,7 @@ from raidlens.functions.fields import (
     is_blank,
     token_field,
 )
+from raidlens.session import stored
 
 # Year assumed for a log that has no metadata row.
 DEFAULT_YEAR = 2026
@@ -60,20 +61,6 @@ def with_fields(tokenized: DataFrame, positions=range(FIELD_COUNT)) -> DataFrame
     return tokenized.withColumns({f"c{i}": token_field(F.col("_tok"), i) for i in positions})
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread the raw lines over the cores when the scan yields fewer tasks than that.
-
-    A large input already arrives in many splits and is left alone; a small
-    table stored as one row group would otherwise be parsed by one task. The
-    spread hashes (log_id, line_no), the key the later de-duplication needs,
-    so that step then runs without another shuffle.
-    """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        return lines.repartition(target, "log_id", "line_no")
-    return lines
-
-
 def _classified(lines: DataFrame) -> DataFrame:
     """Raw lines with c0, c2, c10, c25 and the parts of the event prefix.
 
@@ -85,7 +72,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     does not push filters through; otherwise a later filter on any parsed
     column would be rewritten to re-run the whole tokenizer per reference.
     """
-    df = with_fields(tokenize(spread(lines)), (0, SOURCE_FIELD, SPELL_FIELD, AMOUNT_FIELD))
+    df = with_fields(tokenize(distinct_lines(lines)), (0, SOURCE_FIELD, SPELL_FIELD, AMOUNT_FIELD))
     matched = F.col("_closed") & F.coalesce(F.col("c0").rlike(EVENT_PATTERN), F.lit(False))
     # Once the pattern matched, the parts sit at known places: cut, not re-match.
     date = F.substring_index("c0", " ", 1)
@@ -127,31 +114,31 @@ def barrier(df: DataFrame, keep: list[str], computed: list[str]) -> DataFrame:
 
 
 def log_year_basis(lines: DataFrame, log_files: DataFrame | None, year: int) -> DataFrame:
-    """Per log: its start year and the month of its first line with a valid first field.
+    """Per log: its start year and the month of its first line whose first field is valid.
 
-    Only the first field is read (the text before the first comma; an event's
-    first field never holds a quote), so this branch costs one short regex per
-    line instead of a second full parse. A partial aggregate (min_by over
-    line_no) per task, then one row per log.
+    Only the first field is read, so this branch costs one short expression per line instead of a
+    second full parse. Whether 2/29 is a valid date depends on the start year, so the first month
+    is kept for either kind of year until that is known.
     """
-    c0 = F.regexp_extract(F.col("line"), r"^([^,]*)", 1)
-    valid = c0.rlike(EVENT_PATTERN)
-    month = F.regexp_extract(c0, EVENT_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(c0, EVENT_PATTERN, 2).try_cast("int")
-    clock = [F.regexp_extract(c0, EVENT_PATTERN, i).try_cast("int") for i in (3, 4, 5)]
-    ok = valid & month.between(1, 12) & day.between(1, 31) & (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60)
-    ref = (
-        lines.where(F.col("line").isNotNull())
-        .select("log_id", "line_no", F.when(ok, month).alias("_m"))
-        .groupBy("log_id")
-        .agg(F.min_by(F.col("_m"), F.when(F.col("_m").isNotNull(), F.col("line_no"))).alias("_ref_month"))
+    line = F.col("line")
+    c0 = F.when(line.startswith('"'), F.regexp_extract(line, r'^"([^"]*)"(?:,|\z)', 1)).otherwise(F.substring_index(line, ",", 1))
+    month, day, *clock = [F.regexp_extract(c0, EVENT_PATTERN, i).try_cast("int") for i in range(1, 6)]
+    days = F.when(month == 2, 29).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    ok = month.between(1, 12) & day.between(1, days) & (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60)
+    found = lines.select(
+        "log_id", "line_no", F.when(ok, month).alias("_leap"), F.when(ok & ~((month == 2) & (day == 29)), month).alias("_common")
     )
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("line_no"))).alias(c) for c in ("_leap", "_common")]
+    ref = found.groupBy("log_id").agg(*first)
+    y = F.col("_start_year")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    chosen = F.when(leap, F.col("_leap")).otherwise(F.col("_common"))
     if log_files is None:
-        return ref.withColumn("_start_year", F.lit(year))
+        return ref.withColumn("_start_year", F.lit(year)).select("log_id", "_start_year", chosen.alias("_ref_month"))
     years = log_files.select("log_id", F.col("start_year").cast("int").alias("_start_year"))
     return ref.join(years, "log_id", "left").withColumn(
         "_start_year", F.coalesce(F.col("_start_year"), F.lit(year))
-    )
+    ).select("log_id", "_start_year", chosen.alias("_ref_month"))
 
 
 def _with_timestamps(classified: DataFrame, basis: DataFrame) -> DataFrame:
@@ -184,7 +171,9 @@ def parse_lines(lines: DataFrame, log_files: DataFrame | None = None, year: int
     pruned by Catalyst, so callers pay only for what they read.
     """
     classified = _classified(lines)
-    basis = log_year_basis(lines, log_files, year)
+    # Written first: adaptive execution splits a large log only where both sides of the join are
+    # dealt out for it, and a table just grouped by log would be used as it lies.
+    basis = stored(log_year_basis(lines, log_files, year), "log_years")
     df = _with_timestamps(classified, basis)
     df = df.withColumns(
         {
@@ -194,7 +183,7 @@ def parse_lines(lines: DataFrame, log_files: DataFrame | None = None, year: int
             "amount": amount_as_long(F.col(f"c{AMOUNT_FIELD}")),
         }
     )
-    return distinct_lines(df)
+    return df
 
 
 def events_with_line(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -218,9 +207,9 @@ def combat_events(lines: DataFrame, log_files: DataFrame | None = None, year: in
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """The 26 positional fields of every distinct, non-null, well-quoted line."""
-    df = tokenize(spread(lines).where(F.col("line").isNotNull()))
+    df = tokenize(distinct_lines(lines).where(F.col("line").isNotNull()))
     df = barrier(df, ["log_id", "line_no"], ["_tok", "_closed"]).where(F.col("_closed"))
-    return distinct_lines(with_fields(df).select("log_id", "line_no", *FIELD_COLUMNS))
+    return with_fields(df).select("log_id", "line_no", *FIELD_COLUMNS)
 
 
 def event_prefix(lines: DataFrame) -> DataFrame:

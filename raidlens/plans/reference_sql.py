@@ -22,7 +22,9 @@ def _field(i: int) -> str:
 EVENTS_CTE = f"""
 raw AS (SELECT DISTINCT log_id, line_no, line FROM combat_log),
 basis_src AS (
-  SELECT log_id, line_no, regexp_extract(line, '^([^,]*)', 1) AS f0 FROM raw WHERE line IS NOT NULL
+  SELECT log_id, line_no, CASE WHEN starts_with(line, '"') THEN regexp_extract(line, '^"([^"]*)"(,|$)', 1)
+         ELSE split_part(line, ',', 1) END AS f0
+  FROM raw WHERE line IS NOT NULL
 ),
 basis_parts AS (
   SELECT log_id, line_no, {_part('f0', 1)} AS mo, {_part('f0', 2)} AS d,
@@ -30,8 +32,10 @@ basis_parts AS (
   FROM basis_src WHERE regexp_matches(f0, '{_PATTERN}')
 ),
 basis AS (
-  SELECT log_id, arg_min(mo, line_no) AS ref_month FROM basis_parts
-  WHERE mo BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31 AND h < 24 AND mi < 60 AND s < 60
+  SELECT log_id, arg_min(mo, line_no) AS ref_month
+  FROM basis_parts LEFT JOIN log_files USING (log_id)
+  WHERE h < 24 AND mi < 60 AND s < 60
+    AND try_cast(concat_ws('-', coalesce(start_year, 2026), mo, d) AS DATE) IS NOT NULL
   GROUP BY log_id
 ),
 tok AS (
