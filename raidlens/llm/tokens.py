@@ -23,12 +23,46 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 def whole_words(path: str) -> Callable[[list[str]], list[bytes]]:
-    """Encodes words on their own with a tokenizer file."""
+    """Encodes words on their own with a tokenizer file that ignores case.
+
+    Such a tokenizer splits letters from punctuation, so "Word," is encoded as "word" and ",", and
+    each of them only once.
+    """
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
-    return lambda words: [array("I", x.ids).tobytes() for x in tokenizer.encode_batch(words, add_special_tokens=False)]
+    known = {"": b""}
+    vocabulary = tokenizer.get_vocab()
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)
+    closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def parts(word: str) -> tuple[str, str]:
+        letters, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+        if not letters.isalpha():
+            return word, ""
+        return letters.lower() if letters.isascii() else letters, mark
+
+    def encode(words: list[str]) -> list[bytes]:
+        if len(known) > 1_000_000:
+            known.clear()
+            known[""] = b""
+        split = [parts(w) for w in words]
+        new = list({x for pair in split for x in pair if x not in known})
+        plain = [x for x in new if x.isalpha()]
+        # Runs of letters are encoded as one text: the last id of each ends a word.
+        ids = np.array(tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, np.uint32)
+        data, at = ids.tobytes(), [0, *(4 * np.flatnonzero(closes[ids]) + 4).tolist()]
+        rest = [x for x in new if not x.isalpha()]
+        if len(at) == len(plain) + 1:
+            known.update(zip(plain, [data[a:b] for a, b in zip(at, at[1:])]))
+        else:  # a letter that falls apart in lower case, such as a dotted capital I
+            rest = new
+        for x, found in zip(rest, tokenizer.encode_batch(rest, add_special_tokens=False)):
+            known[x] = array("I", found.ids).tobytes()
+        return [known[a] + known[b] for a, b in split]
+
+    return encode
 
 
 def spaced_words(path: str) -> Callable[[list[str]], list[bytes]]:
