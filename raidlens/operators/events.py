@@ -6,7 +6,7 @@ log's first valid line, used to roll the year over at New Year, is a small
 per-log table that is joined last. Adaptive execution broadcasts it while it is
 small and splits the large log at the join when it is not.
 
-Field positions: c2 acting unit, c10 spell, c25 amount.
+Field positions: c2 acting unit, c6 its target, c10 spell, c25 amount.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from raidlens.session import stored
 DEFAULT_YEAR = 2026
 
 SOURCE_FIELD = 2
+TARGET_FIELD = 6
 SPELL_FIELD = 10
 AMOUNT_FIELD = 25
 
@@ -72,7 +73,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     does not push filters through; otherwise a later filter on any parsed
     column would be rewritten to re-run the whole tokenizer per reference.
     """
-    df = with_fields(tokenize(distinct_lines(lines)), (0, SOURCE_FIELD, SPELL_FIELD, AMOUNT_FIELD))
+    df = with_fields(tokenize(distinct_lines(lines)), (0, SOURCE_FIELD, TARGET_FIELD, SPELL_FIELD, AMOUNT_FIELD))
     matched = F.col("_closed") & F.coalesce(F.col("c0").rlike(EVENT_PATTERN), F.lit(False))
     # Once the pattern matched, the parts sit at known places: cut, not re-match.
     date = F.substring_index("c0", " ", 1)
@@ -98,7 +99,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     )
     df = df.withColumn("_form", F.coalesce(matched & in_range, F.lit(False)))
     parsed = [
-        "_closed", "c0", f"c{SOURCE_FIELD}", f"c{SPELL_FIELD}", f"c{AMOUNT_FIELD}",
+        "_closed", "c0", f"c{SOURCE_FIELD}", f"c{TARGET_FIELD}", f"c{SPELL_FIELD}", f"c{AMOUNT_FIELD}",
         "_month", "_day", "_hour", "_minute", "_sec", "_milli", "_name", "_form",
     ]
     return barrier(df, ["log_id", "line_no", "line"], parsed)
@@ -197,6 +198,12 @@ def events_with_tokens(lines: DataFrame, log_files: DataFrame | None = None, yea
     return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, *flags)
 
 
+def events_with_target(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Typed events plus ``target``, the unit each one happened to."""
+    target = F.col(f"c{TARGET_FIELD}").alias("target")
+    return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, target)
+
+
 def combat_events(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """One typed event per distinct line that forms one.
 

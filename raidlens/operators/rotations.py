@@ -114,6 +114,24 @@ def rotation_occurrences(sequences: DataFrame, patterns: DataFrame, max_len: int
     return runs.join(keys, [*ACTOR_KEY, "n", "pattern"]).select(*ACTOR_KEY, "cast_no", "n", "pattern_text")
 
 
+def rotation_payoff(sequences: DataFrame, dps: DataFrame) -> DataFrame:
+    """Per player and encounter: casts, how many of them a frequent run covers, their share, and the DPS.
+
+    A cast is covered if a run that started at it or before it reaches it. Only players in ``dps``
+    who cast anything are returned.
+    """
+    starts = rotation_occurrences(sequences, frequent_rotations(sequences))
+    reach = starts.groupBy(*ACTOR_KEY, "cast_no").agg(F.max(F.col("cast_no") + F.col("n") - 1).alias("_end"))
+    so_far = Window.partitionBy(*ACTOR_KEY).orderBy("cast_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    casts = sequences.join(reach, [*ACTOR_KEY, "cast_no"], "left").withColumn("_end", F.max("_end").over(so_far))
+    covered = casts.groupBy(*ACTOR_KEY).agg(
+        F.count("*").alias("casts"), F.count_if(F.col("_end") >= F.col("cast_no")).alias("in_rotation")
+    )
+    return dps.join(covered, ACTOR_KEY).select(
+        *ACTOR_KEY, "boss", "casts", "in_rotation", (F.col("in_rotation") / F.col("casts")).alias("share"), "rate"
+    )
+
+
 def longest_rotation(patterns: DataFrame) -> DataFrame:
     """Per actor and encounter: the largest n with a frequent pattern and how many patterns have it."""
     per_n = patterns.groupBy(*ACTOR_KEY, "n").agg(F.count("*").alias("_k"))

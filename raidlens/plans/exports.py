@@ -43,6 +43,12 @@ def _timeline_series(fight: DataFrame) -> DataFrame:
     return d.unionByName(h)
 
 
+def _stored_by_log(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written with one folder per log, each log's rows gathered first, and read back."""
+    df.hint("rebalance", F.col("log_id")).write.partitionBy("log_id").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def register_views(t: LogTables) -> list[str]:
     """Publish the event, encounter and fight tables as temporary views."""
     t.combat_events.createOrReplaceTempView("events")
@@ -91,11 +97,7 @@ def actor_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     """The totals job: Heal and Damage per actor over line slices, written as a table."""
     t = LogTables(spark, folder)
     totals = meters.actor_totals(t.fight_by_line)
-    path = scratch_path(t.spark, "actor-totals")
-    totals.write.mode("overwrite").partitionBy("log_id").parquet(path)
-    return t.spark.read.parquet(path).select(
-        F.col("log_id").cast("bigint").alias("log_id"), "encounter_no", "series", "source", "total"
-    )
+    return _stored_by_log(totals, scratch_path(t.spark, "actor-totals"))
 
 
 def rotation_mining_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +105,8 @@ def rotation_mining_report(spark: SparkSession, folder: str) -> DataFrame:
     t = LogTables(spark, folder)
     pats = rotations.frequent_rotations(sequences_of(t), 2, 5)
     out = scratch_path(t.spark, "rotations")
-    pats.write.mode("overwrite").partitionBy("log_id").parquet(os.path.join(out, "patterns"))
-    stored = t.spark.read.parquet(os.path.join(out, "patterns")).withColumn("log_id", F.col("log_id").cast("bigint"))
-    rotations.longest_rotation(stored).write.mode("overwrite").partitionBy("log_id").parquet(os.path.join(out, "longest"))
+    stored = _stored_by_log(pats, os.path.join(out, "patterns"))
+    _stored_by_log(rotations.longest_rotation(stored), os.path.join(out, "longest"))
     return stored.select("log_id", "encounter_no", "source", "n", "pattern_text", "support")
 
 
