@@ -81,6 +81,17 @@ def timeline_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return writers.read_timelines(t.spark, path)
 
 
+def delimited_table_export(
+    spark: SparkSession, folder: str, table: str = "combat_events", sep: str = ",", header: bool = True
+) -> DataFrame:
+    """A whole table (combat_events, encounters or fight_by_time) written as delimited text and read back."""
+    t = LogTables(spark, folder)
+    df = {"combat_events": lambda: t.combat_events, "encounters": lambda: t.encounters, "fight_by_time": lambda: t.fight_by_time}[table]()
+    path = scratch_path(t.spark, "delimited")
+    writers.write_delimited(df, path, sep, header)
+    return writers.read_delimited(t.spark, path, df.schema, sep, header)
+
+
 def raid_meter_report(spark: SparkSession, folder: str) -> DataFrame:
     """The meters job: both leaderboards per encounter, with files and views as side outputs."""
     t = LogTables(spark, folder)
