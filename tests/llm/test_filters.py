@@ -116,6 +116,30 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.95
 
 
+def test_words_found_in_toxic_texts_by_chance_mark_nothing(spark):
+    make = np.random.default_rng(6)
+    words = np.array([w for w in dict.fromkeys(prose(7, 9000).split()) if len(w) > 5])
+
+    def text(n, end=""):
+        return " ".join(make.choice(words, n)) + end
+
+    # Made-up texts: half are toxic, and only "grobul" tells which.
+    rows = [(i, text(60, " grobul" if i % 2 else ""), i % 2) for i in range(300)] + [(i, text(900), 0) for i in range(300, 340)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.scored(df, df, F.col("doc_id") < 300).where("doc_id >= 300")
+    assert found.agg(F.sum("predicted")).first()[0] == 0
+
+
+def test_entries_are_counted_over_all_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "ENTRIES_PER_TASK", 50)
+    rows = [(prose(i % 9, 12), int(i % 4 == 0)) for i in range(200)]
+    want = {0: Counter(), 1: Counter()}
+    for text, toxic in rows:
+        want[toxic].update([*toxicity.entries_of(text), (-1, "")])
+    got = toxicity.entry_counts(spark.createDataFrame(rows, "text string, toxic int")).collect()
+    assert {(r["kind"], r["entry"]): (r["hits"], r["misses"]) for r in got} == {k: (want[1][k], want[0][k]) for k in want[0] | want[1]}
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality.judge(none).count() == simhash.near_duplicates(none).count() == repeats.without_repeats(none).count() == 0
