@@ -21,9 +21,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near-duplicates. Rows without doc_id stay."""
-    extra = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: that with the smallest doc_id, a row without one only if none has one.
+
+    Rows are told apart by a stored number, so copies that share a doc_id, or have none, leave one row too.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    named = rows.select("row", F.col("doc.doc_id").alias("doc_id")).join(groups, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = named.groupBy("group").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
