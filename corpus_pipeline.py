@@ -47,8 +47,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The largest part of the documents, at most four fifths of their tokens, that comes closest to the target weights."""
-    return mixing.mixed(docs, queries.domain(), queries.WEIGHTS, share=0.8).select("doc.*")
+    """A mix as large as the documents with the target weights: only what exceeds a target goes.
+
+    Documents of small sources come up to four times, once per epoch.
+    """
+    return mixing.mixed(docs, queries.domain(), queries.WEIGHTS, share=1.0, max_epochs=4).select("doc.*")
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -92,11 +92,11 @@ def mixed(
     leaves = sums.withColumns(
         {"capacity": F.col("available") * F.lit(float(max_epochs)), "total": F.sum("available").over(every) * share}
     )
-    plan = budgets(leaves, F.col("total"), weights).select(
-        *LEVELS,
-        F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available") + 1e-9)).otherwise(max_epochs).alias("whole"),
-        F.when(F.col("available") > 0, F.col("budget") % F.col("available")).otherwise(0.0).alias("part"),
-    )
+    whole = F.when(F.col("available") > 0, F.floor(F.col("budget") / F.col("available") + 1e-9)).otherwise(max_epochs)
+    # Rounded, so that a budget of just all tokens doesn't start another epoch.
+    part = F.greatest(F.round(F.col("budget") - F.col("whole") * F.col("available"), 3), F.lit(0.0))
+    plan = budgets(leaves, F.col("total"), weights).withColumn("whole", whole)
+    plan = plan.select(*LEVELS, "whole", F.when(F.col("available") > 0, part).otherwise(0.0).alias("part"))
     plan = stored(plan, "leaf_budgets")
 
     # The epoch that is taken in part: find the range of the order in which the budget ends, then the document.

@@ -17,3 +17,12 @@ def test_each_group_of_near_duplicates_leaves_one_row(spark):
     left = corpus_pipeline.near_duplicates(spark, docs, "")
     assert left.columns == docs.columns
     assert {tuple(r) for r in left.collect()} == {(None, a), (1, b), (3, c), (4, d)} and left.count() == 4
+
+
+def test_a_mix_that_has_its_target_weights_stays_whole(spark):
+    shares = {"src0": 0.5, "src10": 0.2, "src14": 0.3}
+    languages = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
+    leaves = [(s, x) for s, n in shares.items() for x, m in languages.items() for _ in range(round(2000 * n * m))]
+    rows = [(i, "some words of text", x, s) for i, (s, x) in enumerate(leaves)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.source_mix(spark, docs, "").collect()) == list(range(2000))
