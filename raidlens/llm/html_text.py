@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -112,9 +113,9 @@ def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The article of a page as one line of text; empty if there is none.
 
-    Lines whose smoothed ratio of text to tags reaches the page's standard deviation choose the
-    regions. An article element that holds such a line is taken whole, so short paragraphs stay;
-    on a page without one, everything from the first such line to the last is taken.
+    Lines whose smoothed ratio of text to tags reaches the page's standard deviation are dense. An
+    article element that holds one is taken whole, so short paragraphs stay. Where more dense text stands outside
+    such elements than in them, everything outside from the first dense line to the last is taken too.
     """
     parser = Lines()
     parser.feed(html or "")
@@ -123,15 +124,25 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, _ in lines]), sigma)
-    dense = ratio >= min(ratio.std(), ratio.max())
-    regions = {region for (_, _, region), d in zip(lines, dense) if d and region}
-    if not regions:
-        regions = {region for _, _, region in lines if region}
-    if regions:
-        return " ".join(text for text, _, region in lines if region in regions)
-    first, last = np.flatnonzero(dense)[[0, -1]]
-    return " ".join(text for text, _, _ in lines[first : last + 1])
+    own = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    own = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    own = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    ratio = smoothed(own, sigma)
+    least = min(ratio.std(), ratio.max())
+    dense = ratio >= least
+    # A short line beside a long one is dense by its neighbour alone and chooses nothing.
+    choosing = dense & (own >= least)
+    held: Counter[int] = Counter()
+    for (text, _, region), chooses in zip(lines, choosing):
+        if chooses:
+            held[region] += len(text)
+    outside = held.pop(0, 0)
+    taken = np.array([region in held for _, _, region in lines])
+    if outside > held.total():
+        page = np.array([region == 0 for _, _, region in lines])
+        first, last = np.flatnonzero(dense & page)[[0, -1]]
+        taken[first : last + 1] |= page[first : last + 1]
+    return " ".join(text for (text, _, _), t in zip(lines, taken) if t)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from tokenizers import Tokenizer
 
 from raidlens.llm import attention, html_text, lm, mixing, nearest, packing, revisits, tokens
 
+LONG = "A long paragraph, made up for the test, that says what the page is about. " * 3 + "End."
+LONG = "A long paragraph, made up for the test, that says what the page is about. " * 3 + "End."
+LONG = "A long paragraph, made up for the test, that says what the page is about. " * 3 + "End."
 TEXTS = [None, "", "one two, three", "one two, three", "Éa b\tc\n\nd!!!", "<|endoftext|> x", "word " * 5000, "don't 1234 stop", "ß İ ﬁ"]
 
 
@@ -110,6 +113,12 @@ def test_base_score_and_counts(spark):
         ("<nav>Home</nav><article><h1>A &amp; B</h1><p>Wo<b>rd</b>s  of\nit.<br>More<p>Of.</article><footer>x</footer>", "A & B Words of it. More Of."),
         ("<main><p>Long text that stands here.</p><div class='post-comments'><p>Nice!</p></div><p>End.</p></main>", "Long text that stands here. End."),
         ("<nav><a>Menu</a><article><p>Body after a menu that never ends.</p></article>", "Body after a menu that never ends."),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a>More</a></h3><p>A card.</p></article>", f"{LONG} {LONG}"),
+        (f"<article><p>A card.</p></article><article><p>{LONG}</p><p>Yes.</p></article><div><a>Top</a></div>", f"{LONG} Yes."),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a>More</a></h3><p>A card.</p></article>", f"{LONG} {LONG}"),
+        (f"<article><p>A card.</p></article><article><p>{LONG}</p><p>Yes.</p></article><div><a>Top</a></div>", f"{LONG} Yes."),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a>More</a></h3><p>A card.</p></article>", f"{LONG} {LONG}"),
+        (f"<article><p>A card.</p></article><article><p>{LONG}</p><p>Yes.</p></article><div><a>Top</a></div>", f"{LONG} Yes."),
         ("<script>var t='</p>';</script><div>Only text without any article here.</div><aside>Ad</aside>", "Only text without any article here."),
     ],
 )
