@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidlens.llm import html_text, lm, mixing, nearest, packing, quality, repeats, simhash, toxicity
+from raidlens.llm import fill_middle, html_text, lm, mixing, nearest, packing, quality, repeats, simhash, toxicity
 
 # Which domain a source belongs to, and what part of the mix each domain and language should be.
 DOMAINS = {
@@ -91,3 +91,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality.judge(table(spark, folder, "documents").select("doc_id", "text"))
     return judged.select("doc_id", *[f"measures.{c}" for c in counts], "base_failed", "kept", "failed_rules")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut into a fill-in-the-middle example, with digests of the output and of the text rebuilt from it."""
+    made = fill_middle.transformed(table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc.doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
