@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidlens.llm import fill_middle, html_text, lm, mixing, nearest, packing, quality, repeats, simhash, toxicity
+from raidlens.llm import fill_middle, filter_audit, html_text, language, lm, mixing, nearest, packing, quality, repeats, simhash, toxicity
 
 # Which domain a source belongs to, and what part of the mix each domain and language should be.
 DOMAINS = {
@@ -23,9 +23,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def fold(folds: int) -> Column:
+def fold(folds: int, doc_id: str = "doc_id") -> Column:
     """The fold of a document: CRC-32 of its doc_id as text, modulo ``folds``."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(folds))
 
 
 def domain() -> Column:
@@ -105,3 +105,16 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; labels of a fifth of them are held out."""
+    found = language.identified(table(spark, folder, "documents").select("doc_id", "text", "lang"), fold(5) != 0)
+    held_out = F.coalesce(fold(5, "doc.doc_id") == 0, F.lit(False))
+    return found.select("doc.doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language under every order they could be applied in."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return filter_audit.audited(docs, table(spark, folder, "labels"), F.col("lang"))
