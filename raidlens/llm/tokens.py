@@ -116,6 +116,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, remember: int = 1_000_000) -> WordEncoder:
     """One encoder per Python worker, kept between tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, remember)
