@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -11,8 +12,6 @@ from tokenizers import Tokenizer
 
 from raidlens.llm import attention, html_text, lm, mixing, nearest, packing, revisits, tokens
 
-LONG = "A long paragraph, made up for the test, that says what the page is about. " * 3 + "End."
-LONG = "A long paragraph, made up for the test, that says what the page is about. " * 3 + "End."
 LONG = "A long paragraph, made up for the test, that says what the page is about. " * 3 + "End."
 TEXTS = [None, "", "one two, three", "one two, three", "Éa b\tc\n\nd!!!", "<|endoftext|> x", "word " * 5000, "don't 1234 stop", "ß İ ﬁ"]
 
@@ -115,10 +114,6 @@ def test_base_score_and_counts(spark):
         ("<nav><a>Menu</a><article><p>Body after a menu that never ends.</p></article>", "Body after a menu that never ends."),
         (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a>More</a></h3><p>A card.</p></article>", f"{LONG} {LONG}"),
         (f"<article><p>A card.</p></article><article><p>{LONG}</p><p>Yes.</p></article><div><a>Top</a></div>", f"{LONG} Yes."),
-        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a>More</a></h3><p>A card.</p></article>", f"{LONG} {LONG}"),
-        (f"<article><p>A card.</p></article><article><p>{LONG}</p><p>Yes.</p></article><div><a>Top</a></div>", f"{LONG} Yes."),
-        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a>More</a></h3><p>A card.</p></article>", f"{LONG} {LONG}"),
-        (f"<article><p>A card.</p></article><article><p>{LONG}</p><p>Yes.</p></article><div><a>Top</a></div>", f"{LONG} Yes."),
         ("<script>var t='</p>';</script><div>Only text without any article here.</div><aside>Ad</aside>", "Only text without any article here."),
     ],
 )
@@ -162,3 +157,34 @@ def test_revisits(spark):
         3: ("resolved", 1), 4: ("resolved", 2), 5: ("changed", None), 6: ("missing", None), 7: ("unverified", 2), 8: ("missing", None),
     }
     assert got[4]["headers"] == {"etag": "y", "content-length": "6", "age": "9"} and got[4]["payload"] == "body 2"
+
+
+def test_word_scores_equal_add_one_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "KNOWN_WORDS", 3)  # so that most words are looked up by the join
+    make = np.random.default_rng(9)
+    words = [f"Wort{i}" for i in range(40)]
+    texts = [None, "", " \t", *[" ".join(make.choice(words[: 10 + i], 1 + 7 * i)) for i in range(30)], "never seen é"]
+    rows = [(2**53 + 2 * i + 1, t) for i, t in enumerate(texts)] + [(None, "wort1 wort1"), (2**53 + 1, "wort2")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def held_out(i):
+        return i is not None and i % 5 == 0
+
+    def tokens_of(t):
+        return [*(t or "").lower().split(), None]
+
+    def order(r):
+        return r[0] or 0, r[2], r[4]
+
+    counts = Counter(w for i, t in rows if not held_out(i) for w in tokens_of(t))
+    least = math.log10(counts.total() + len(counts) + 1)
+    want = [
+        (i, held_out(i), len(tokens_of(t)), sum(counts[w] > 0 for w in tokens_of(t)), sum(math.log10(counts[w] + 1) - least for w in tokens_of(t)))
+        for i, t in rows
+    ]
+    found = lm.scored(docs, F.col("doc_id") % 5 == 0).collect()
+    got = [(r["doc_id"], r["held_out"], r["n_tokens"], r["n_known"], r["base_score"]) for r in found]
+    for a, b in zip(sorted(want, key=order), sorted(got, key=order), strict=True):
+        assert a[:4] == b[:4] and a[4] == pytest.approx(b[4])
+    assert {r["train_tokens"] for r in found} == {counts.total()} and all(r["score"] < 0 for r in found)
+    assert lm.scored(docs.limit(0), F.lit(False)).collect() == []
