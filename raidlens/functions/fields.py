@@ -33,8 +33,8 @@ EVENT_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.(
 # An integer amount: optional minus and digits.
 _INTEGER_PATTERN = r"^-?[0-9]+\z"
 
-# A decimal amount: optional sign, digits, optional fraction, optional exponent.
-_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+# A decimal amount: optional sign, digits with at most one point before, among or after them, optional exponent.
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def field_tokens(line: Column) -> Column:

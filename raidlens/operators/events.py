@@ -1,10 +1,11 @@
 """From raw log lines to typed events.
 
 Copies of a line are removed first, by (log_id, line_no), so the lines of a
-large log are spread over all tasks before they are parsed. The month of a
-log's first valid line, used to roll the year over at New Year, is a small
-per-log table that is joined last. Adaptive execution broadcasts it while it is
-small and splits the large log at the join when it is not.
+large log are spread over all tasks before they are parsed. The raw text is read
+once: the parsed lines are written, and the month of a log's first valid line, used
+to roll the year over at New Year, is taken from them. It is a small per-log
+table that is joined last. Adaptive execution broadcasts it while it is small
+and splits the large log at the join when it is not.
 
 Field positions: c2 acting unit, c6 its target, c10 spell, c25 amount.
 """
@@ -62,12 +63,13 @@ def with_fields(tokenized: DataFrame, positions=range(FIELD_COUNT)) -> DataFrame
     return tokenized.withColumns({f"c{i}": token_field(F.col("_tok"), i) for i in positions})
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    """Raw lines with c0, c2, c10, c25 and the parts of the event prefix.
+def classified(lines: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Every distinct line with its fields, the parts of its timestamp and the line-token flags.
 
-    ``_form`` is true when c0 has the date, time and name form an event needs
-    and the clock values are in range; the calendar date is checked later,
-    once the year is known.
+    ``reason`` says why a line gives no event, as far as that is known without the year. ``_form`` is true
+    when c0 has the date, time and name form an event needs and the clock values are in range; the calendar
+    date is checked later, once the year is known. ``line`` is kept where the line may give no event, or
+    everywhere with ``keep_text``.
 
     The parse results leave through a generator (``inline``), which Catalyst
     does not push filters through; otherwise a later filter on any parsed
@@ -87,7 +89,7 @@ def _classified(lines: DataFrame) -> DataFrame:
             "_minute": F.when(matched, F.substring(clock, 4, 2).cast("int")),
             "_sec": F.when(matched, F.substring(clock, 7, 2).cast("int")),
             "_milli": F.when(matched, F.substring(clock, 10, 3).cast("int")),
-            "_name": F.when(matched, rest),
+            "event_type": F.when(matched, rest),
         }
     )
     in_range = (
@@ -98,14 +100,26 @@ def _classified(lines: DataFrame) -> DataFrame:
         & (F.col("_sec") < 60)
     )
     df = df.withColumn("_form", F.coalesce(matched & in_range, F.lit(False)))
+    reason = F.when(
+        ~F.col("_form"),
+        F.when(is_blank(F.col("line")), "blank")
+        .when(F.col("line") == HEADER_LINE, "header")
+        .when(~F.col("_closed"), "unclosed_quote")
+        .when(F.col("c0").isNull() | ~F.col("c0").rlike(PREFIX_PATTERN), "bad_prefix")
+        .otherwise("bad_time"),
+    )
     parsed = [
-        "_closed", "c0", f"c{SOURCE_FIELD}", f"c{TARGET_FIELD}", f"c{SPELL_FIELD}", f"c{AMOUNT_FIELD}",
-        "_month", "_day", "_hour", "_minute", "_sec", "_milli", "_name", "_form",
+        F.col("_month"), F.col("_day"), F.col("_hour"), F.col("_minute"), F.col("_sec"), F.col("_milli"), F.col("_form"), reason.alias("reason"),
+        F.col("event_type"), F.col(f"c{SOURCE_FIELD}").alias("source"), F.col(f"c{TARGET_FIELD}").alias("target"),
+        F.col(f"c{SPELL_FIELD}").alias("spell"), F.col(f"c{AMOUNT_FIELD}").alias("raw_amount"),
+        *[F.col("line").contains(token).alias(flag) for token, flag in LINE_TOKENS.items()],
     ]
-    return barrier(df, ["log_id", "line_no", "line"], parsed)
+    out = barrier(df, ["log_id", "line_no", "line"], parsed)
+    # A month has 28 days at least: only later ones may turn out not to exist.
+    return out if keep_text else out.withColumn("line", F.when(~F.col("_form") | (F.col("_day") > 28), F.col("line")))
 
 
-def barrier(df: DataFrame, keep: list[str], computed: list[str]) -> DataFrame:
+def barrier(df: DataFrame, keep: list[str], computed: list) -> DataFrame:
     """Pass ``computed`` columns through a one-row generator.
 
     Filters above it that use these columns stay above it, so each expensive
@@ -114,19 +128,16 @@ def barrier(df: DataFrame, keep: list[str], computed: list[str]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
-def log_year_basis(lines: DataFrame, log_files: DataFrame | None, year: int) -> DataFrame:
-    """Per log: its start year and the month of its first line whose first field is valid.
+def log_year_basis(parsed: DataFrame, log_files: DataFrame | None, year: int) -> DataFrame:
+    """Per log: its start year and the month of its first line with a valid timestamp.
 
-    Only the first field is read, so this branch costs one short expression per line instead of a
-    second full parse. Whether 2/29 is a valid date depends on the start year, so the first month
-    is kept for either kind of year until that is known.
+    ``parsed`` comes from ``classified``. Whether 2/29 is a valid date depends on the start year, so the first
+    month is kept for either kind of year until that is known.
     """
-    line = F.col("line")
-    c0 = F.when(line.startswith('"'), F.regexp_extract(line, r'^"([^"]*)"(?:,|\z)', 1)).otherwise(F.substring_index(line, ",", 1))
-    month, day, *clock = [F.regexp_extract(c0, EVENT_PATTERN, i).try_cast("int") for i in range(1, 6)]
+    month, day = F.col("_month"), F.col("_day")
     days = F.when(month == 2, 29).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    ok = month.between(1, 12) & day.between(1, days) & (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60)
-    found = lines.select(
+    ok = F.col("_form") & (day <= days)
+    found = parsed.select(
         "log_id", "line_no", F.when(ok, month).alias("_leap"), F.when(ok & ~((month == 2) & (day == 29)), month).alias("_common")
     )
     first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("line_no"))).alias(c) for c in ("_leap", "_common")]
@@ -164,44 +175,46 @@ def _with_timestamps(classified: DataFrame, basis: DataFrame) -> DataFrame:
     return df.withColumn("ts", F.when(F.col("_form"), ts))
 
 
-def parse_lines(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Every distinct line with its parse: c0, fields, ts (null when no event).
+def parse_lines(
+    lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR, keep_text: bool = False
+) -> DataFrame:
+    """Every distinct line with its parse; ``reason`` is null where it gives an event.
 
-    Columns: log_id, line_no, line, _closed, c0, c2, c10, c25, year, ts,
-    event_type, source, spell, amount and private helpers. Unused columns are
-    pruned by Catalyst, so callers pay only for what they read.
+    Columns: log_id, line_no, year, ts, event_type, source, target, spell, amount, raw_amount, the flags
+    of ``LINE_TOKENS``, reason and line (null on events unless ``keep_text``). Reasons, first that applies: blank,
+    header, unclosed_quote, bad_prefix, bad_time.
     """
-    classified = _classified(lines)
+    parsed = stored(classified(lines, keep_text), "parsed_lines")
     # Written first: adaptive execution splits a large log only where both sides of the join are
     # dealt out for it, and a table just grouped by log would be used as it lies.
-    basis = stored(log_year_basis(lines, log_files, year), "log_years")
-    df = _with_timestamps(classified, basis)
-    df = df.withColumns(
-        {
-            "event_type": F.col("_name"),
-            "source": F.col(f"c{SOURCE_FIELD}"),
-            "spell": F.col(f"c{SPELL_FIELD}"),
-            "amount": amount_as_long(F.col(f"c{AMOUNT_FIELD}")),
-        }
+    basis = stored(log_year_basis(parsed, log_files, year), "log_years")
+    df = _with_timestamps(parsed, basis)
+    reason = F.coalesce("reason", F.when(F.col("ts").isNull(), "bad_time"))
+    return df.select(
+        "log_id", "line_no", "year", "ts", "event_type", "source", "target", "spell",
+        amount_as_long(F.col("raw_amount")).alias("amount"), "raw_amount", *LINE_TOKENS.values(),
+        reason.alias("reason"), (F.col("line") if keep_text else F.when(reason.isNotNull(), F.col("line"))).alias("line"),
     )
-    return df
+
+
+def typed_events(lines: DataFrame, log_files: DataFrame | None, year: int, *extra: str, keep_text: bool = False) -> DataFrame:
+    """The lines that give an event, with the ``extra`` columns of ``parse_lines``."""
+    return parse_lines(lines, log_files, year, keep_text).where("reason is null").select(*EVENT_COLUMNS, *extra)
 
 
 def events_with_line(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Typed events plus the raw ``line`` they came from."""
-    return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, "line")
+    return typed_events(lines, log_files, year, "line", keep_text=True)
 
 
 def events_with_tokens(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Typed events plus one flag per entry of ``LINE_TOKENS`` (raw line contains it)."""
-    flags = [F.col("line").contains(token).alias(flag) for token, flag in LINE_TOKENS.items()]
-    return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, *flags)
+    return typed_events(lines, log_files, year, *LINE_TOKENS.values())
 
 
 def events_with_target(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """Typed events plus ``target``, the unit each one happened to."""
-    target = F.col(f"c{TARGET_FIELD}").alias("target")
-    return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS, target)
+    return typed_events(lines, log_files, year, "target")
 
 
 def combat_events(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -209,7 +222,7 @@ def combat_events(lines: DataFrame, log_files: DataFrame | None = None, year: in
 
     Columns: log_id, line_no, ts, event_type, source, spell, amount.
     """
-    return parse_lines(lines, log_files, year).where(F.col("ts").isNotNull()).select(*EVENT_COLUMNS)
+    return typed_events(lines, log_files, year)
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -230,68 +243,35 @@ def event_prefix(lines: DataFrame) -> DataFrame:
     return fields.withColumns(parts).select("log_id", "line_no", "date", "time_of_day", "event_type")
 
 
-def event_timestamps(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
+def event_timestamps(events: DataFrame) -> DataFrame:
     """Year, timestamp and one-second bucket of every event."""
-    return (
-        parse_lines(lines, log_files, year)
-        .where(F.col("ts").isNotNull())
-        .select("log_id", "line_no", "year", "ts", F.date_trunc("second", "ts").alias("second"))
-    )
+    return events.select("log_id", "line_no", F.year("ts").alias("year"), "ts", F.date_trunc("second", "ts").alias("second"))
 
 
-def amount_rules(
-    lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR, strict: bool = False
-) -> DataFrame:
-    """The amount field typed three ways: 64-bit or null, zero for bad, and double.
+def amount_rules(events: DataFrame, strict: bool = False) -> DataFrame:
+    """The amount field (``raw_amount``) typed three ways: 64-bit or null, zero for bad, and double.
 
     ``strict_ok`` tells whether the 32-bit rule accepts the value; with
     ``strict=True`` the job fails on the first row it rejects.
     """
-    raw = F.col(f"c{AMOUNT_FIELD}")
-    df = (
-        parse_lines(lines, log_files, year)
-        .where(F.col("ts").isNotNull() & raw.isNotNull())
-        .select(
-            "log_id",
-            "line_no",
-            raw.alias("raw"),
-            amount_as_long(raw).alias("as_long"),
-            F.coalesce(amount_as_long(raw), F.lit(0).cast("bigint")).alias("as_zero"),
-            amount_as_double(raw).alias("as_double"),
-            amount_as_int32_ok(raw).alias("strict_ok"),
-        )
-    )
+    raw = F.col("raw_amount")
+    ok = amount_as_int32_ok(raw)
     if strict:
-        df = df.withColumn(
-            "strict_ok",
-            F.when(
-                F.col("strict_ok"), F.col("strict_ok")
-            ).otherwise(F.raise_error(F.concat(F.lit("amount is not a 32-bit integer: "), F.col("raw")))).cast("boolean"),
-        )
-    return df
+        ok = F.when(ok, ok).otherwise(F.raise_error(F.concat(F.lit("amount is not a 32-bit integer: "), raw))).cast("boolean")
+    return events.where(raw.isNotNull()).select(
+        "log_id",
+        "line_no",
+        raw.alias("raw"),
+        amount_as_long(raw).alias("as_long"),
+        F.coalesce(amount_as_long(raw), F.lit(0).cast("bigint")).alias("as_zero"),
+        amount_as_double(raw).alias("as_double"),
+        ok.alias("strict_ok"),
+    )
 
 
-def line_reasons(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Every distinct line with ``reason``: null when it forms an event.
-
-    Reasons, first that applies: blank, header, unclosed_quote, bad_prefix,
-    bad_time.
-    """
-    df = parse_lines(lines, log_files, year)
-    reason = (
-        F.when(is_blank(F.col("line")), "blank")
-        .when(F.col("line") == HEADER_LINE, "header")
-        .when(~F.col("_closed"), "unclosed_quote")
-        .when(F.col("c0").isNull() | ~F.col("c0").rlike(PREFIX_PATTERN), "bad_prefix")
-        .when(F.col("ts").isNull(), "bad_time")
-    )
-    return df.withColumn("reason", reason)
+QUARANTINE_COLUMNS = ["log_id", "line_no", "reason", "line"]
 
 
 def malformed_lines(lines: DataFrame, log_files: DataFrame | None = None, year: int = DEFAULT_YEAR) -> DataFrame:
     """The quarantine: lines that give no event, with the first reason why."""
-    return (
-        line_reasons(lines, log_files, year)
-        .where(F.col("reason").isNotNull())
-        .select("log_id", "line_no", "reason", "line")
-    )
+    return parse_lines(lines, log_files, year).where("reason is not null").select(*QUARANTINE_COLUMNS)

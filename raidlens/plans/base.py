@@ -1,12 +1,9 @@
 """The shared chain of a job over one folder of stored tables.
 
-``LogTables`` builds, lazily and once per job, the DataFrames most jobs start
-from: distinct typed events, encounters, and the two slices of each
-encounter. The typed events and the encounters are written once per job as Parquet
-tables in the shared checkpoint folder and read back: every later branch of
-the plan (marker pairing, both slices, meters) then scans a columnar table,
-reading only the columns it needs, instead of re-parsing raw text, and the
-lineage is cut so a lost executor never forces a re-parse.
+``LogTables`` gives the DataFrames most jobs start from: typed events, quarantined lines, encounters,
+and the two slices of each encounter. They come from a store of parsed logs (see ``sources.store``)
+that all jobs of a session share. The first job fills it; later ones parse nothing unless the
+input files have changed, and then only the logs that did.
 """
 
 from __future__ import annotations
@@ -14,30 +11,30 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from raidlens import session
-from raidlens.operators import encounters as enc_ops
 from raidlens.operators import events as ev_ops
 from raidlens.operators import slicing
-
-from raidlens.session import configure
+from raidlens.session import configure, scratch_path
 from raidlens.sources import tables
+from raidlens.sources.store import EventStore
+
+# Per session, folder and year: the store and the state of the input files it was last compared with.
+_shared: dict[tuple[str, str, int], tuple[EventStore, tuple]] = {}
 
 
 class LogTables:
-    """Lazily built DataFrames over the tables stored in ``folder``."""
+    """Lazily built DataFrames over the tables stored in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, year: int = ev_ops.DEFAULT_YEAR, materialize: bool = True):
+    ``year`` is that of logs without a log_files row. ``store`` is a store of one's own to keep and read
+    instead of the session's.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, year: int = ev_ops.DEFAULT_YEAR, store: EventStore | None = None):
         self.spark = configure(spark)
         self.folder = folder
         self.year = year
-        self.materialize = materialize
-
-    def stored(self, df: DataFrame, label: str) -> DataFrame:
-        """``df`` written once to a fresh Parquet table and read back."""
-        if not self.materialize:
-            return df
-        return session.stored(df, label)
+        self.own_store = store
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -55,23 +52,44 @@ class LogTables:
     def bosses(self) -> DataFrame:
         return tables.boss_catalog(self.spark, self.folder)
 
+    def input_state(self) -> tuple:
+        """Changes whenever an input file is added, removed or written again. Reads no file's content."""
+        paths = [tables.table_path(self.folder, name) for name in ("combat_log", "log_files")]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "modificationTime", "length")))
+        return tuple(state.first())
+
     @cached_property
-    def parsed(self) -> DataFrame:
-        """Every distinct line with its parse (see ``events.parse_lines``)."""
-        return ev_ops.parse_lines(self.lines, self.log_files, self.year)
+    def store(self) -> EventStore:
+        """The store of parsed logs, in step with the input."""
+        if self.own_store:
+            self.own_store.refresh(self.lines, self.log_files, self.year)
+            return self.own_store
+        key = (self.spark.sparkContext.applicationId, self.folder, self.year)
+        now = self.input_state()
+        store, last = _shared.get(key) or (EventStore(self.spark, scratch_path(self.spark, "event-store")), None)
+        if now != last:
+            store.refresh(self.lines, self.log_files, self.year)
+            _shared[key] = store, now
+        return store
 
     @cached_property
     def events(self) -> DataFrame:
-        """Typed events plus the line-token flags, stored once per job."""
-        return self.stored(ev_ops.events_with_tokens(self.lines, self.log_files, self.year), "events")
+        """Typed events with their target, the text of their amount and the line-token flags."""
+        return self.store.read("events")
 
     @cached_property
     def combat_events(self) -> DataFrame:
         return self.events.select(*ev_ops.EVENT_COLUMNS)
 
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Lines that give no event, with the reason."""
+        return self.store.read("quarantine")
+
     @cached_property
     def encounters(self) -> DataFrame:
-        return self.stored(enc_ops.encounters(self.combat_events), "encounters")
+        return self.store.read("encounters")
 
     @cached_property
     def fight_by_time(self) -> DataFrame:
@@ -80,4 +98,4 @@ class LogTables:
     @cached_property
     def fight_by_line(self) -> DataFrame:
         """Line-slice rows, with the line-token flags."""
-        return slicing.slice_by_line(self.events, self.encounters)
+        return slicing.slice_by_line(self.events.select(*ev_ops.EVENT_COLUMNS, *ev_ops.LINE_TOKENS.values()), self.encounters)

@@ -10,10 +10,9 @@ from raidlens.operators import slicing
 from raidlens.plans.base import LogTables
 
 
-def combat_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw line parsed into one typed event; copies count once."""
-    t = LogTables(spark, folder)
-    return ev_ops.combat_events(t.lines, t.log_files, t.year)
+def combat_events(spark: SparkSession, folder: str, year: int = ev_ops.DEFAULT_YEAR) -> DataFrame:
+    """Every raw line parsed into one typed event; copies count once. ``year`` is that of logs without metadata."""
+    return LogTables(spark, folder, year).combat_events
 
 
 def split_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,26 +27,22 @@ def event_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Full timestamp (year rolled over at New Year) and second of each event."""
-    t = LogTables(spark, folder)
-    return ev_ops.event_timestamps(t.lines, t.log_files, t.year)
+    return ev_ops.event_timestamps(LogTables(spark, folder).events)
 
 
 def amount_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The amount field under the 64-bit, zero-for-bad and decimal rules."""
-    t = LogTables(spark, folder)
-    return ev_ops.amount_rules(t.lines, t.log_files, t.year)
+    return ev_ops.amount_rules(LogTables(spark, folder).events)
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that give no event, with the first reason that rules them out."""
-    t = LogTables(spark, folder)
-    return ev_ops.malformed_lines(t.lines, t.log_files, t.year)
+    return LogTables(spark, folder).quarantine
 
 
 def encounter_markers(spark: SparkSession, folder: str) -> DataFrame:
     """Every encounter start and end marker."""
-    t = LogTables(spark, folder)
-    return enc_ops.encounter_markers(ev_ops.combat_events(t.lines, t.log_files, t.year))
+    return enc_ops.encounter_markers(LogTables(spark, folder).combat_events)
 
 
 def encounters(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +52,7 @@ def encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_encounter(spark: SparkSession, folder: str) -> DataFrame:
     """The single-fight rule: first start and first end of each log, independently."""
-    t = LogTables(spark, folder)
-    return enc_ops.first_encounter(ev_ops.combat_events(t.lines, t.log_files, t.year))
+    return enc_ops.first_encounter(LogTables(spark, folder).combat_events)
 
 
 def unpaired_markers(spark: SparkSession, folder: str) -> DataFrame:

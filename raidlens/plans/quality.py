@@ -30,7 +30,9 @@ def event_type_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per log: copies, lines by defect, late lines, unpaired markers, catalogue presence."""
     t = LogTables(spark, folder)
-    reasons = ev_ops.line_reasons(t.lines, t.log_files, t.year).select("log_id", "line_no", "reason")
+    reasons = t.quarantine.select("log_id", "line_no", "reason").unionByName(
+        t.events.select("log_id", "line_no", F.lit(None).cast("string").alias("reason"))
+    )
     late = quality.out_of_order_lines(t.combat_events)
     unpaired = enc_ops.unpaired_markers(t.combat_events, t.encounters)
     return quality.log_quality_report(t.lines, reasons, t.combat_events, late, unpaired, t.log_files)

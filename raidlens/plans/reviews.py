@@ -8,11 +8,12 @@ from raidlens.operators import events as ev_ops
 from raidlens.operators import harm, meters, pulls, rotations, slicing
 from raidlens.plans.base import LogTables
 from raidlens.plans.rotations import sequences_of
+from raidlens.session import stored
 
 
 def _suffered(t: LogTables) -> DataFrame:
     """Time-slice rows with the target of each event."""
-    events = t.stored(ev_ops.events_with_target(t.lines, t.log_files, t.year), "targeted_events")
+    events = t.events.select(*ev_ops.EVENT_COLUMNS, "target")
     return slicing.slice_by_time(events, t.encounters)
 
 
@@ -51,5 +52,5 @@ def death_log(spark: SparkSession, folder: str) -> DataFrame:
 def rotation_payoff(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each player's casts that belong to repeated runs, beside their damage per second."""
     t = LogTables(spark, folder)
-    sequences = t.stored(sequences_of(t), "cast_sequences")
+    sequences = stored(sequences_of(t), "cast_sequences")
     return rotations.rotation_payoff(sequences, meters.dps_meter(t.fight_by_time))

@@ -51,7 +51,10 @@ def test_amount_rules(spark):
         return (1, i, ",".join(["12/16 20:00:00.000  SPELL_DAMAGE"] + ["0"] * 24 + [amount]))
 
     rows = [line(0, "nil"), line(1, "3000000000"), line(2, "12.0"), line(3, "-5"), line(4, "99999999999999999999")]
-    got = {r["line_no"]: r for r in ev.amount_rules(lines_df(spark, rows)).collect()}
+    decimals = {".5": 0.5, "-.5e1": -5.0, "12.": 12.0, "+5": 5.0, ".": None, "1.2.3": None, "-": None, "e5": None, "5e": None, "NaN": None}
+    rows += [line(10 + i, text) for i, text in enumerate(decimals)]
+    got = {r["line_no"]: r for r in ev.amount_rules(ev.parse_lines(lines_df(spark, rows))).collect()}
+    assert {r["raw"]: r["as_double"] for n, r in got.items() if n >= 10} == decimals
     assert got[0]["as_long"] is None and got[0]["as_zero"] == 0 and got[0]["as_double"] is None
     assert got[1]["as_long"] == 3000000000 and not got[1]["strict_ok"]
     assert got[2]["as_long"] is None and got[2]["as_double"] == 12.0

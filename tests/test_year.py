@@ -19,6 +19,7 @@ def years(spark, lines, start):
         (["2/30 10:00:00.000  A,0", "1/1 00:00:01.000  B,0"], 2026, [2026]),
         (["2/29 10:00:00.000  A,0", "1/1 00:00:01.000  B,0"], 2026, [2026]),
         (["2/29 10:00:00.000  A,0", "1/1 00:00:01.000  B,0"], 2028, [2028, 2029]),
+        (['12/31 23:59:59.000  A,"cut o', "1/1 00:00:01.000  B,0"], 2026, [2026]),
     ],
 )
 def test_year_follows_the_first_valid_line(spark, lines, start, want):
