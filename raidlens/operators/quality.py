@@ -91,24 +91,3 @@ def log_quality_report(
         z("unpaired_markers").alias("unpaired_markers"),
         F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog"),
     )
-
-
-def term_line_counts(lookups: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per search: distinct lines of its log whose raw text contains the search text.
-
-    Searches are reduced to distinct (log, text) first, joined to their log's
-    lines and tested with a plain substring match; adaptive execution splits
-    the join for a log that holds a large share of all lines.
-    """
-    terms = lookups.where(F.col("name").isNotNull()).select("log_id", "name").distinct()
-    present = lines.where(F.col("line").isNotNull()).select("log_id", "line_no", "line")
-    hits = (
-        terms.join(present, "log_id")
-        .where(F.instr(F.col("line"), F.col("name")) > 0)
-        .groupBy("log_id", "name")
-        .agg(F.count("*").alias("_n"))
-    )
-    searches = lookups.where(F.col("name").isNotNull()).select("lookup_id", "log_id", "name")
-    return searches.join(hits, ["log_id", "name"], "left").select(
-        "lookup_id", "log_id", "name", F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_lines")
-    )

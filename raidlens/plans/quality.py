@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from raidlens.operators import encounters as enc_ops
 from raidlens.operators import events as ev_ops
-from raidlens.operators import quality
+from raidlens.operators import quality, search
 from raidlens.plans.base import LogTables
 
 
@@ -41,4 +41,4 @@ def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def term_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """For each user search text, the lines of its log containing it (case-sensitive)."""
     t = LogTables(spark, folder)
-    return quality.term_line_counts(t.lookups, ev_ops.distinct_lines(t.lines))
+    return search.term_line_counts(t.lookups, ev_ops.distinct_lines(t.lines))

@@ -21,23 +21,6 @@ def _field(i: int) -> str:
 
 EVENTS_CTE = f"""
 raw AS (SELECT DISTINCT log_id, line_no, line FROM combat_log),
-basis_src AS (
-  SELECT log_id, line_no, CASE WHEN starts_with(line, '"') THEN regexp_extract(line, '^"([^"]*)"(,|$)', 1)
-         ELSE split_part(line, ',', 1) END AS f0
-  FROM raw WHERE line IS NOT NULL
-),
-basis_parts AS (
-  SELECT log_id, line_no, {_part('f0', 1)} AS mo, {_part('f0', 2)} AS d,
-         {_part('f0', 3)} AS h, {_part('f0', 4)} AS mi, {_part('f0', 5)} AS s
-  FROM basis_src WHERE regexp_matches(f0, '{_PATTERN}')
-),
-basis AS (
-  SELECT log_id, arg_min(mo, line_no) AS ref_month
-  FROM basis_parts LEFT JOIN log_files USING (log_id)
-  WHERE h < 24 AND mi < 60 AND s < 60
-    AND try_cast(concat_ws('-', coalesce(start_year, 2026), mo, d) AS DATE) IS NOT NULL
-  GROUP BY log_id
-),
 tok AS (
   SELECT log_id, line_no, line, regexp_extract_all(',' || line, ',("[^"]*"|[^",][^,]*|)', 1) AS t
   FROM raw WHERE line IS NOT NULL
@@ -51,6 +34,13 @@ parts AS (
          {_part('c0', 4)} AS mi, {_part('c0', 5)} AS s, {_part('c0', 6)} AS ms, {_part('c0', 7, cast=False)} AS name
   FROM fld f WHERE c0 IS NOT NULL AND regexp_matches(c0, '{_PATTERN}')
 ),
+basis AS (
+  SELECT log_id, arg_min(mo, line_no) AS ref_month
+  FROM parts LEFT JOIN log_files USING (log_id)
+  WHERE h < 24 AND mi < 60 AND s < 60
+    AND try_cast(concat_ws('-', coalesce(start_year, 2026), mo, d) AS DATE) IS NOT NULL
+  GROUP BY log_id
+),
 dated AS (
   SELECT p.*, coalesce(lf.start_year, 2026) + CASE WHEN p.mo < b.ref_month THEN 1 ELSE 0 END AS yr
   FROM parts p LEFT JOIN basis b USING (log_id) LEFT JOIN log_files lf USING (log_id)
@@ -560,7 +550,7 @@ AMOUNT_RULES_SQL = f"""WITH {EVENTS_CTE}
 SELECT log_id, line_no, c25 AS raw,
        CASE WHEN regexp_matches(c25, '^-?[0-9]+$') THEN TRY_CAST(c25 AS BIGINT) END AS as_long,
        coalesce(CASE WHEN regexp_matches(c25, '^-?[0-9]+$') THEN TRY_CAST(c25 AS BIGINT) END, 0) AS as_zero,
-       CASE WHEN regexp_matches(c25, '^[+-]?[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?$') THEN TRY_CAST(c25 AS DOUBLE) END AS as_double,
+       CASE WHEN regexp_matches(c25, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(c25 AS DOUBLE) END AS as_double,
        coalesce(regexp_matches(c25, '^-?[0-9]+$') AND TRY_CAST(c25 AS INTEGER) IS NOT NULL, false) AS strict_ok
 FROM events WHERE c25 IS NOT NULL"""
 
@@ -649,3 +639,21 @@ FROM per_log p LEFT JOIN kinds k USING (log_id) LEFT JOIN ev e USING (log_id)
 LEFT JOIN late l USING (log_id) LEFT JOIN unpaired u USING (log_id)"""
 
 REFERENCE_SQL.update({"actor_event_lookup": ACTOR_EVENT_LOOKUP_SQL, "log_quality_report": LOG_QUALITY_REPORT_SQL})
+
+PLAYER_ROTATION_SEARCH_SQL = f"""WITH {FIGHT_BY_LINE_CTE},
+named AS (
+  SELECT l.lookup_id, f.log_id, f.encounter_no, f.spell,
+         row_number() OVER (PARTITION BY l.lookup_id, f.encounter_no ORDER BY f.line_no) AS cast_no
+  FROM name_lookups l JOIN line_fight f ON f.log_id = l.log_id AND contains(f.line, l.name)
+  WHERE length(l.name) > 0 AND f.event_type = 'SPELL_DAMAGE' AND f.spell IS NOT NULL
+    AND f.source IS NOT NULL AND NOT contains(f.source, f.boss)
+),
+runs AS (
+  SELECT lookup_id, log_id, encounter_no,
+         [spell, lead(spell, 1) OVER w, lead(spell, 2) OVER w, lead(spell, 3) OVER w, lead(spell, 4) OVER w] AS nexts
+  FROM named WINDOW w AS (PARTITION BY lookup_id, encounter_no ORDER BY cast_no)
+)
+SELECT lookup_id, log_id, encounter_no, CAST(n AS BIGINT) AS n, array_to_string(nexts[1:n], ' > ') AS pattern_text, COUNT(*) AS support
+FROM runs, range(2, 6) AS r(n) WHERE nexts[n] IS NOT NULL GROUP BY lookup_id, log_id, encounter_no, n, nexts[1:n] HAVING COUNT(*) >= 6"""
+
+REFERENCE_SQL["player_rotation_search"] = PLAYER_ROTATION_SEARCH_SQL

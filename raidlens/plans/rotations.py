@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from raidlens.operators import rotations
+from raidlens.operators import events as ev_ops
+from raidlens.operators import rotations, search
 from raidlens.plans.base import LogTables
 
 
@@ -12,9 +14,32 @@ def sequences_of(t: LogTables) -> DataFrame:
     return rotations.cast_sequences(rotations.spell_casts(t.fight_by_line))
 
 
-def spell_casts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each actor's direct damage casts inside every encounter's line slice."""
-    return rotations.spell_casts(LogTables(spark, folder).fight_by_line)
+def spell_casts(spark: SparkSession, folder: str, player: str | None = None, match: str = "source") -> DataFrame:
+    """Each actor's direct damage casts inside every encounter's line slice.
+
+    With ``player``, only that player's; with ``match='line'`` too, all casts on lines that mention the player.
+    """
+    t = LogTables(spark, folder)
+    fight = t.fight_by_line
+    if match == "line" and player is not None:
+        naming = ev_ops.distinct_lines(t.lines.where(F.col("line").contains(player)))
+        fight = fight.join(naming, ["log_id", "line_no"])
+    return rotations.spell_casts(fight, player, match)
+
+
+def player_rotation_search(spark: SparkSession, folder: str, max_len: int = 5, min_support: int = rotations.DEFAULT_SUPPORT) -> DataFrame:
+    """For each name search, the runs of spells repeated on the fight lines that mention the name, whoever cast them.
+
+    Searches for the same text in a log are worked on once.
+    """
+    t = LogTables(spark, folder)
+    # Every cast's line holds the event name, so other lines need no search.
+    lines = ev_ops.distinct_lines(t.lines.where(F.col("line").contains("SPELL_DAMAGE")))
+    naming = search.lines_with_names(lines, t.lookups)
+    casts = rotations.spell_casts(t.fight_by_line).drop("source").join(naming, ["log_id", "line_no"])
+    found = rotations.frequent_rotations(rotations.cast_sequences(casts.withColumnRenamed("name", "source")), 2, max_len, min_support)
+    searches = t.lookups.select("lookup_id", "log_id", F.col("name").alias("source"))
+    return searches.join(found, ["log_id", "source"]).select("lookup_id", "log_id", "encounter_no", "n", "pattern_text", "support")
 
 
 def cast_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +62,9 @@ def frequent_triples(spark: SparkSession, folder: str) -> DataFrame:
     return rotations.frequent_rotations(sequences_of(LogTables(spark, folder)), 3, 3)
 
 
-def frequent_rotations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every run of two to five adjacent casts repeated at least six times."""
-    return rotations.frequent_rotations(sequences_of(LogTables(spark, folder)), 2, 5)
+def frequent_rotations(spark: SparkSession, folder: str, max_len: int = 5, min_support: int = rotations.DEFAULT_SUPPORT) -> DataFrame:
+    """Every run of two to ``max_len`` adjacent casts repeated at least ``min_support`` times."""
+    return rotations.frequent_rotations(sequences_of(LogTables(spark, folder)), 2, max_len, min_support)
 
 
 def rotation_occurrences(spark: SparkSession, folder: str) -> DataFrame:
