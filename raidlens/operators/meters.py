@@ -42,6 +42,43 @@ def meter(fight: DataFrame, kind: str) -> DataFrame:
     return agg.withColumn("rate", rate_of(F.col("total"), F.col("duration_s"))).select(*METER_COLUMNS)
 
 
+def fight_totals(fight: DataFrame) -> DataFrame:
+    """All sums behind the meters and timelines, from one pass over the slice.
+
+    Rows of ``part`` 'player' hold one source's sums, those of ``part`` 'second' one second's. Each sum comes with the
+    number of its events, since a player or second without any has no row in a meter or timeline.
+    """
+    event = F.lower("event_type")
+    player = F.col("source").contains("-") & (F.col("source") != F.col("boss"))
+    kinds = {
+        "heal_player": F.col("event_type").endswith("HEAL") & player,
+        "damage_player": F.col("event_type").endswith("DAMAGE") & player,
+        "heal_second": event.contains("heal"),
+        "damage_second": event.contains("damage"),
+    }
+    sums = [F.sum(F.when(kind, F.col("amount"))).alias(name) for name, kind in kinds.items()]
+    events = [F.count_if(kind).alias(f"{name}_events") for name, kind in kinds.items()]
+    fixed = [F.col(c) for c in (*ENC_KEY, "boss", "duration_s")]
+    rows = fight.withColumn("second", F.date_trunc("second", "ts"))
+    source, second = F.col("source"), F.col("second")
+    # The fixed columns are in every set, so the id is 1 where the seconds are summed over.
+    found = rows.groupingSets([[*fixed, source], [*fixed, second]], *fixed, source, second).agg(F.grouping("second").alias("_over"), *sums, *events)
+    return found.withColumn("part", F.when(F.col("_over") == 1, "player").otherwise("second")).drop("_over")
+
+
+def meter_of(totals: DataFrame, kind: str) -> DataFrame:
+    """The 'heal' or 'damage' meter from ``fight_totals``; equals ``hps_meter`` and ``dps_meter``."""
+    rows = totals.where((F.col("part") == "player") & (F.col(f"{kind}_player_events") > 0))
+    total = F.col(f"{kind}_player")
+    return rows.withColumns({"total": total, "rate": rate_of(total, F.col("duration_s"))}).select(*METER_COLUMNS)
+
+
+def seconds_of(totals: DataFrame, kind: str) -> DataFrame:
+    """The 'heal' or 'damage' timeline from ``fight_totals``, as ``second`` and ``value``."""
+    rows = totals.where((F.col("part") == "second") & (F.col(f"{kind}_second_events") > 0))
+    return rows.select(*ENC_KEY, "second", F.col(f"{kind}_second").alias("value"))
+
+
 def hps_meter(fight: DataFrame) -> DataFrame:
     """Healing per second of each player in each encounter (event names ending HEAL)."""
     return meter(fight, "HEAL")

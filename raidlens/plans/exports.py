@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from raidlens.operators import meters, reports, rotations, timelines
 from raidlens.plans.base import LogTables
 from raidlens.plans.rotations import sequences_of
-from raidlens.session import scratch_path
+from raidlens.session import scratch_path, stored
 from raidlens.sources import writers
 
 # A bound query over the published views: players at or above a DPS rate.
@@ -92,16 +92,20 @@ def delimited_table_export(
     return writers.read_delimited(t.spark, path, df.schema, sep, header)
 
 
-def raid_meter_report(spark: SparkSession, folder: str) -> DataFrame:
+def raid_meter_report(spark: SparkSession, folder: str, top: int = 1000) -> DataFrame:
     """The meters job: both leaderboards per encounter, with files and views as side outputs."""
     t = LogTables(spark, folder)
-    hps, dps = _boards(t.fight_by_time, 1000)
-    boards = _series(hps, dps)
+    # Events are sliced and summed once; everything below reads these sums.
+    totals = stored(meters.fight_totals(t.fight_by_time), "fight_totals")
+    hps, dps = (meters.leaderboard(meters.meter_of(totals, kind), top) for kind in ("heal", "damage"))
+    columns = ["log_id", "encounter_no", "boss", "series", "rank", "source", "total", "rate"]
+    boards = stored(_series(hps, dps).select(columns), "leaderboards")
     out = scratch_path(t.spark, "raid-meter")
     writers.write_leaderboards(boards, os.path.join(out, "leaderboards"))
-    writers.write_timelines(_timeline_series(t.fight_by_time), os.path.join(out, "timelines"))
+    heal, damage = (meters.seconds_of(totals, kind) for kind in ("heal", "damage"))
+    writers.write_timelines(_series(heal, damage), os.path.join(out, "timelines"))
     register_views(t)
-    return boards.select("log_id", "encounter_no", "boss", "series", "rank", "source", "total", "rate")
+    return boards
 
 
 def actor_totals_report(spark: SparkSession, folder: str) -> DataFrame:

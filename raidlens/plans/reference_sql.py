@@ -657,3 +657,13 @@ SELECT lookup_id, log_id, encounter_no, CAST(n AS BIGINT) AS n, array_to_string(
 FROM runs, range(2, 6) AS r(n) WHERE nexts[n] IS NOT NULL GROUP BY lookup_id, log_id, encounter_no, n, nexts[1:n] HAVING COUNT(*) >= 6"""
 
 REFERENCE_SQL["player_rotation_search"] = PLAYER_ROTATION_SEARCH_SQL
+
+EVENT_STORE_REFRESH_SQL = f"""WITH {ENCOUNTERS_CTE},
+early AS (SELECT DISTINCT log_id FROM log_files WHERE uploaded_at < TIMESTAMP '2027-01-01'),
+spans AS (SELECT log_id, COUNT(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts FROM events GROUP BY log_id),
+fights AS (SELECT log_id, COUNT(*) AS encounters FROM enc GROUP BY log_id)
+SELECT l.log_id, CASE WHEN early.log_id IS NULL THEN 2 ELSE 1 END AS refresh_no, coalesce(events, 0) AS events,
+       coalesce(encounters, 0) AS encounters, first_ts, last_ts
+FROM (SELECT DISTINCT log_id FROM combat_log) l LEFT JOIN early USING (log_id) LEFT JOIN spans USING (log_id) LEFT JOIN fights USING (log_id)"""
+
+REFERENCE_SQL["event_store_refresh"] = EVENT_STORE_REFRESH_SQL
