@@ -188,6 +188,11 @@ def parse_lines(
     # Written first: adaptive execution splits a large log only where both sides of the join are
     # dealt out for it, and a table just grouped by log would be used as it lies.
     basis = stored(log_year_basis(parsed, log_files, year), "log_years")
+    return dated(parsed, basis, keep_text)
+
+
+def dated(parsed: DataFrame, basis: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Lines from ``classified`` with the year that ``log_year_basis`` gives them; columns as in ``parse_lines``."""
     df = _with_timestamps(parsed, basis)
     reason = F.coalesce("reason", F.when(F.col("ts").isNull(), "bad_time"))
     return df.select(
