@@ -6,16 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since the epoch."""
-    return F.unix_millis(ts)
-
-
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch, fraction dropped."""
-    return F.unix_seconds(ts)
-
-
 def second_of(ts: Column) -> Column:
     """The one-second bucket of ``ts``: the time with its fraction dropped."""
     return F.date_trunc("second", ts)

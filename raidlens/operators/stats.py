@@ -23,8 +23,7 @@ def boss_fight_stats(enc: DataFrame, bosses: DataFrame) -> DataFrame:
         F.avg("duration_s").alias("mean_s"),
         F.max("duration_s").alias("max_s"),
     )
-    # The boss catalogue is a fixed list; broadcasting it is always safe.
-    zones = F.broadcast(bosses.select(F.col("boss_name").alias("boss"), "zone"))
+    zones = bosses.select(F.col("boss_name").alias("boss"), "zone")
     return stats.join(zones, "boss", "left").select(
         "boss", "zone", F.col("fights").cast("bigint"), F.col("logs").cast("bigint"), "min_s", "mean_s", "max_s"
     )

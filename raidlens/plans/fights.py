@@ -50,9 +50,9 @@ def encounters(spark: SparkSession, folder: str) -> DataFrame:
     return LogTables(spark, folder).encounters
 
 
-def first_encounter(spark: SparkSession, folder: str) -> DataFrame:
-    """The single-fight rule: first start and first end of each log, independently."""
-    return enc_ops.first_encounter(LogTables(spark, folder).combat_events)
+def first_encounter(spark: SparkSession, folder: str, by: str = "line") -> DataFrame:
+    """The single-fight rule: first start and first end of each log, independently, ``by`` 'line' or 'time'."""
+    return enc_ops.first_encounter(LogTables(spark, folder).combat_events, by)
 
 
 def unpaired_markers(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +76,9 @@ def fight_chronology(spark: SparkSession, folder: str) -> DataFrame:
     return slicing.chronology(LogTables(spark, folder).fight_by_time)
 
 
-def fight_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 20 events of every encounter in time order."""
-    return slicing.preview(LogTables(spark, folder).fight_by_time, 20)
+def fight_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first ``n`` events of every encounter in time order."""
+    return slicing.preview(LogTables(spark, folder).fight_by_time, n)
 
 
 def slice_disagreements(spark: SparkSession, folder: str) -> DataFrame:
