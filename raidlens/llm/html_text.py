@@ -125,8 +125,6 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     if not lines:
         return ""
     own = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    own = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    own = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     ratio = smoothed(own, sigma)
     least = min(ratio.std(), ratio.max())
     dense = ratio >= least
