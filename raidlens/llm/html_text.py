@@ -11,12 +11,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Elements whose text is never part of an article.
 SKIPPED = frozenset(
@@ -28,38 +28,57 @@ MARKS = frozenset(
     "breadcrumb breadcrumbs header footer contentinfo complementary cookie cookies consent notice alert popup modal overlay "
     "newsletter subscribe share sharing social related recommended comment comments disqus reply replies discussion".split()
 )
+# Words that open a class, id or role of an article element that is a reader's comment or a card for another page.
+CARDS = frozenset("ad ads advert comment comments disqus discussion promo recommended related replies reply sponsored teaser".split())
 REGIONS = frozenset(("article", "main"))
 UNMARKED = REGIONS | {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 BREAKS = frozenset(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that group blocks of text.
+BOXES = frozenset("article aside body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, region) per block; region 0 is the page outside any article."""
+    """Collects (text, tags, region, box) per block.
+
+    Region 0 is the page outside any article. The box numbers the element that groups the block with others; it is
+    negative if the block holds a link.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.text: list[str] = []
         self.tags = 0
         self.skipping: str | None = None
         self.depth = 0
+        # Articles inside a skipped part: what was skipped, how deep, and how many regions were open.
+        self.within: list[tuple[str, int, int]] = []
+        self.nested: int | None = None  # the first line of such an article
         self.regions = [0]
-        self.seen = 0
+        self.boxes = [("", 1)]
+        self.links = 0
+        self.seen = 1
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.regions[-1]))
-            self.tags = 0
+            self.lines.append((text, self.tags, self.regions[-1], -self.boxes[-1][1] if self.links else self.boxes[-1][1]))
+            self.tags = self.links = 0
         self.text = []
 
     def marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in SKIPPED or tag == "header" and self.regions[-1] == 0:
             return True
+        if tag == "article":
+            return any(
+                name in ("class", "id", "role") and re.split(r"[^a-z]+", word)[0] in CARDS
+                for name, value in attrs
+                for word in (value or "").lower().split()
+            )
         if tag in UNMARKED:
             return False
         for name, value in attrs:
@@ -68,18 +87,26 @@ class Lines(HTMLParser):
         return False
 
     def handle_starttag(self, tag, attrs):
-        if self.skipping and tag not in REGIONS:  # an article ends a part that was never closed
-            self.depth += tag == self.skipping
-            return
-        self.skipping = None
+        if self.skipping:
+            if tag not in REGIONS or tag == self.skipping or self.marked(tag, attrs):
+                self.depth += tag == self.skipping
+                return
+            # Read it for now: it is dropped if the part around it ends after it, and kept if that was never closed.
+            self.end_line()
+            self.within.append((self.skipping, self.depth, len(self.regions)))
+            self.nested = len(self.lines) if self.nested is None else self.nested
+            self.skipping = None
         if tag in BREAKS or tag in SKIPPED:
             self.end_line()
         self.tags += 1
+        self.links += tag == "a"
         if tag not in VOID and self.marked(tag, attrs):
             self.skipping, self.depth = tag, 1
-        elif tag in REGIONS:
+        elif tag in BOXES:
             self.seen += 1
-            self.regions.append(self.seen)
+            self.boxes.append((tag, self.seen))
+            if tag in REGIONS:
+                self.regions.append(self.seen)
 
     def handle_startendtag(self, tag, attrs):
         if not self.skipping and tag in BREAKS:
@@ -90,12 +117,19 @@ class Lines(HTMLParser):
             self.depth -= tag == self.skipping
             if not self.depth:
                 self.skipping = None
+                if self.nested is not None and not self.within:
+                    del self.lines[self.nested :]
+                    self.nested = None
             return
         if tag in BREAKS:
             self.end_line()
         self.tags += 1
+        if len(self.boxes) > 1 and self.boxes[-1][0] == tag:
+            self.boxes.pop()
         if tag in REGIONS and len(self.regions) > 1:
             self.regions.pop()
+            if self.within and len(self.regions) == self.within[-1][2]:
+                self.skipping, self.depth, _ = self.within.pop()
 
     def handle_data(self, data):
         if not self.skipping:
@@ -115,7 +149,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
     Lines whose smoothed ratio of text to tags reaches the page's standard deviation are dense. An
     article element that holds one is taken whole, so short paragraphs stay. Where more dense text stands outside
-    such elements than in them, everything outside from the first dense line to the last is taken too.
+    such elements than in them, everything outside from the first dense line to the last is taken too, with the
+    lines before and after that share its element and hold no link.
     """
     parser = Lines()
     parser.feed(html or "")
@@ -124,33 +159,36 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    own = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    own = np.array([len(text) / max(1, tags) for text, tags, *_ in lines])
     ratio = smoothed(own, sigma)
     least = min(ratio.std(), ratio.max())
     dense = ratio >= least
     # A short line beside a long one is dense by its neighbour alone and chooses nothing.
     choosing = dense & (own >= least)
     held: Counter[int] = Counter()
-    for (text, _, region), chooses in zip(lines, choosing):
+    for (text, _, region, _), chooses in zip(lines, choosing):
         if chooses:
             held[region] += len(text)
     outside = held.pop(0, 0)
-    taken = np.array([region in held for _, _, region in lines])
+    taken = np.array([region in held for _, _, region, _ in lines])
     if outside > held.total():
-        page = np.array([region == 0 for _, _, region in lines])
+        page = np.array([region == 0 for _, _, region, _ in lines])
         first, last = np.flatnonzero(dense & page)[[0, -1]]
+        top, bottom = abs(lines[first][3]), abs(lines[last][3])
+        while first and lines[first - 1][3] == top:
+            first -= 1
+        while last + 1 < len(lines) and lines[last + 1][3] == bottom:
+            last += 1
         taken[first : last + 1] |= page[first : last + 1]
-    return " ".join(text for (text, _, _), t in zip(lines, taken) if t)
+    return " ".join(text for (text, *_), t in zip(lines, taken) if t)
 
 
 def extracted(pages: DataFrame) -> DataFrame:
     """page_id, url, ``text`` and ``n_chars`` (code points) of every page. A null page has an empty text; repeated rows stay."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            text = pd.Series([main_text(html) for html in batch["html"]], dtype=object)
-            url = batch["url"].astype(object)
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": url, "text": text, "n_chars": [len(t) for t in text]})
+    @F.pandas_udf("text string, n_chars long")
+    def read(html: pd.Series) -> pd.DataFrame:
+        text = [main_text(h) for h in html]
+        return pd.DataFrame({"text": pd.Series(text, dtype=object), "n_chars": [len(t) for t in text]})
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInPandas(read, f"page_id {kind}, url string, text string, n_chars long")
+    return pages.select("page_id", "url", read("html").alias("found")).select("page_id", "url", "found.*")

@@ -114,6 +114,15 @@ def test_base_score_and_counts(spark):
         ("<nav><a>Menu</a><article><p>Body after a menu that never ends.</p></article>", "Body after a menu that never ends."),
         (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><h3><a>More</a></h3><p>A card.</p></article>", f"{LONG} {LONG}"),
         (f"<article><p>A card.</p></article><article><p>{LONG}</p><p>Yes.</p></article><div><a>Top</a></div>", f"{LONG} Yes."),
+        (f"<article><p>{LONG}</p></article><article class='comment-body'><p>{LONG} I agree!</p></article>", LONG),
+        (f"<article class='post category-discussion'><p>{LONG}</p><section id='comments'><article><p>{LONG}</p></article></section></article>", LONG),
+        (f"<aside><p>Read on</p><article><p>{LONG} A card.</p></article><p>All</p></aside><article><p>{LONG}</p><p>Yes.</p></article>", f"{LONG} Yes."),
+        (f"<div class='related'><article class='teaser'>{LONG}</article></div><div><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG} {LONG}"),
+        (
+            f"<div><p>Welcome</p></div><div><h1>A title</h1><p>By me.</p><p>In May.</p><p>{LONG}</p><p>{LONG}</p><p>One.</p><p>Two.</p><p>Three.</p>"
+            "<p><a>Top</a></p></div><div><p>All rights reserved</p></div>",
+            f"A title By me. In May. {LONG} {LONG} One. Two. Three.",
+        ),
         ("<script>var t='</p>';</script><div>Only text without any article here.</div><aside>Ad</aside>", "Only text without any article here."),
     ],
 )
