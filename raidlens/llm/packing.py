@@ -43,8 +43,10 @@ def pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | None = N
                     rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    # Pandas would turn numbers beside a null into floats, so an id travels as text.
+    texts = docs.select(F.col("doc_id").cast("string"), "text")
+    found = texts.mapInPandas(cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 class Bins:
@@ -104,8 +106,10 @@ def pack(lengths: list[int], capacity: int = CAPACITY, tries: int = 400) -> list
     best = math.ceil(sum(lengths) / capacity) if lengths else 0
     used = len(bins.items)
     for b in sorted(range(len(bins.items)), key=lambda b: -bins.free[b]):
-        if used <= best or not 0 < bins.free[b]:
+        if used <= best:
             break
+        if not bins.free[b]:  # an earlier move has filled it
+            continue
         moved = True
         while moved and bins.items[b]:
             moved = any(_improve(bins, b, item, lengths, tries) for item in sorted(bins.items[b], key=lambda i: -lengths[i]))
@@ -129,8 +133,12 @@ def _improve(bins: Bins, b: int, item: int, lengths: list[int], tries: int) -> b
             if to == b or bins.free[to] > bins.free[b] or not bins.items[to]:
                 continue
             seen += 1
-            own = bins.items[to][:40]
-            for out in (*((i,) for i in own), *combinations(own[:12], 2)):
+            # Pieces of equal length are alike, so one or two of each length stand for all.
+            alike: dict[int, list[int]] = {}
+            for i in bins.items[to]:
+                alike.setdefault(lengths[i], []).append(i)
+            own = [i for same in alike.values() for i in same[:2]]
+            for out in (*((i,) for i in own), *combinations(own, 2)):
                 back = sum(lengths[i] for i in out)
                 if size - free <= back < size and (chosen is None or free + back - size < chosen[0]):
                     chosen = (free + back - size, to, out)
@@ -173,14 +181,11 @@ def packed(
         base = int(rows["shard"].iloc[0]) << 32
         return rows.drop(columns="shard").assign(sequence_id=[base + k for k in sequence], offset=offset)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     # The seeded numbers depend only on the stored table, so a repeated task deals the same shards.
     spread = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.rand(7)), F.lit(shards))
-    return (
-        cut.withColumn("shard", spread)
+    found = (
+        cut.select(F.col("doc_id").cast("string"), "piece", "start", "length", "ids_crc32", spread.alias("shard"))
         .groupBy("shard")
-        .applyInPandas(
-            fill,
-            f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
-        )
+        .applyInPandas(fill, "doc_id string, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
     )
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -195,11 +195,10 @@ def scored(docs: DataFrame, labels: DataFrame, may_learn: Column, threshold: flo
     p = label_model(v[:, :-1].astype(float), float(np.clip(share, 1e-6, 1 - 1e-6)), stands_for)
     weights = linear(v.astype(float), p, stands_for)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            x = np.array([votes(t, entries) for t in batch["text"]], np.float64).reshape(len(batch), -1)
-            s = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": s, "predicted": (s >= threshold).astype(np.int32)})
+    @F.pandas_udf("score double, predicted int")
+    def score(texts: pd.Series) -> pd.DataFrame:
+        x = np.array([votes(t, entries) for t in texts], np.float64).reshape(len(texts), len(weights) - 1)
+        s = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
+        return pd.DataFrame({"score": s, "predicted": (s >= threshold).astype(np.int32)})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double, predicted int")
+    return docs.select("doc_id", score("text").alias("found")).select("doc_id", "found.*")
