@@ -69,6 +69,27 @@ def guild_progress(pulled: DataFrame, log_files: DataFrame) -> DataFrame:
     )
 
 
+def raid_attendance(fight: DataFrame, enc: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Per guild and player: the guild's pulls in which the player acted, their share of all its pulls, and when.
+
+    Each log counts by itself, and logs without a guild don't count. Events are reduced to one row per
+    player and pull before anything else.
+    """
+    acting = F.col("source").contains("-") & ~F.col("source").eqNullSafe(F.col("boss"))
+    present = fight.where(acting).select(*ENC_KEY, F.col("source").alias("player")).distinct()
+    guilds = log_files.where(F.col("guild").isNotNull()).select("log_id", "guild")
+    pulled = enc.select(*ENC_KEY, "start_ts").join(guilds, "log_id")
+    per_log = present.join(pulled, ENC_KEY).groupBy("guild", "player", "log_id").agg(
+        F.count("*").alias("_n"), F.min("start_ts").alias("_first"), F.max("start_ts").alias("_last")
+    )
+    found = per_log.groupBy("guild", "player").agg(
+        F.sum("_n").alias("attended"), F.count("*").alias("logs"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts")
+    )
+    found = found.join(pulled.groupBy("guild").agg(F.count("*").alias("guild_pulls")), "guild")
+    share = F.col("attended") / F.col("guild_pulls")
+    return found.select("guild", "player", "attended", "guild_pulls", share.alias("share"), "logs", "first_ts", "last_ts")
+
+
 def difficulty_split_meters(hps: DataFrame, dps: DataFrame, pulled: DataFrame) -> DataFrame:
     """Every meter row ranked among all fights of the same boss, difficulty and group size.
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raidlens.operators import meters, reports, rotations, timelines
+from raidlens.operators import anonymize, meters, reports, rotations, timelines
 from raidlens.plans.base import LogTables
 from raidlens.plans.rotations import sequences_of
 from raidlens.session import scratch_path, stored
@@ -133,3 +133,16 @@ def encounter_report(spark: SparkSession, folder: str) -> DataFrame:
     report = reports.encounter_report(t.encounters, hps, dps, pats)
     writers.write_report(report, scratch_path(t.spark, "report"))
     return report.select(*reports.REPORT_COLUMNS)
+
+
+def anonymized_log_export(spark: SparkSession, folder: str, secret: str = "for trials only") -> DataFrame:
+    """All event lines with stand-ins for players, also written as one text file per log.
+
+    Equal names get equal stand-ins for the same ``secret``. Publish logs only with a secret of your own: who knows it can
+    test which name a stand-in belongs to.
+    """
+    t = LogTables(spark, folder)
+    lines = t.lines.join(t.combat_events.select("log_id", "line_no"), ["log_id", "line_no"], "left_semi")
+    found = stored(anonymize.anonymized(lines, t.bosses, secret), "anonymized_lines")
+    writers.write_logs(found, scratch_path(t.spark, "anonymized-logs"))
+    return found

@@ -667,3 +667,107 @@ SELECT l.log_id, CASE WHEN early.log_id IS NULL THEN 2 ELSE 1 END AS refresh_no,
 FROM (SELECT DISTINCT log_id FROM combat_log) l LEFT JOIN early USING (log_id) LEFT JOIN spans USING (log_id) LEFT JOIN fights USING (log_id)"""
 
 REFERENCE_SQL["event_store_refresh"] = EVENT_STORE_REFRESH_SQL
+
+RAID_ATTENDANCE_SQL = f"""WITH {ENCOUNTERS_CTE},
+pulled AS (SELECT g.guild, n.log_id, n.encounter_no, n.start_ts FROM enc n JOIN log_files g USING (log_id) WHERE g.guild IS NOT NULL),
+present AS (
+  SELECT DISTINCT p.guild, f.source AS player, p.log_id, p.encounter_no, p.start_ts
+  FROM fight f JOIN pulled p USING (log_id, encounter_no)
+  WHERE contains(f.source, '-') AND f.source IS DISTINCT FROM f.boss
+)
+SELECT guild, player, COUNT(*) AS attended, g.guild_pulls, COUNT(*) / g.guild_pulls AS share,
+       COUNT(DISTINCT log_id) AS logs, MIN(start_ts) AS first_ts, MAX(start_ts) AS last_ts
+FROM present JOIN (SELECT guild, COUNT(*) AS guild_pulls FROM pulled GROUP BY guild) g USING (guild)
+GROUP BY guild, player, g.guild_pulls"""
+
+BOSS_ABILITY_TIMERS_SQL = f"""WITH {ENCOUNTERS_CTE},
+pulled AS (
+  SELECT n.*, CASE WHEN regexp_matches(f.c3, '^-?[0-9]+$') THEN TRY_CAST(f.c3 AS BIGINT) END AS difficulty
+  FROM enc n JOIN ({SPLIT_FIELDS_SQL}) f ON f.log_id = n.log_id AND f.line_no = n.start_line
+),
+uses AS (
+  SELECT DISTINCT f.log_id, f.encounter_no, f.boss, p.difficulty, f.spell, epoch_ms(f.ts) - epoch_ms(p.start_ts) AS since_pull
+  FROM fight f JOIN pulled p USING (log_id, encounter_no)
+  WHERE f.event_type = 'SPELL_DAMAGE' AND f.source = f.boss AND f.spell IS NOT NULL
+),
+steps AS (SELECT *, lag(since_pull) OVER (PARTITION BY log_id, encounter_no, spell ORDER BY since_pull) AS earlier FROM uses)
+SELECT boss, difficulty, spell,
+       (SELECT COUNT(*) FROM pulled p WHERE p.boss = s.boss AND p.difficulty IS NOT DISTINCT FROM s.difficulty) AS pulls,
+       COUNT(*) FILTER (earlier IS NULL) AS pulls_used, COUNT(*) AS uses,
+       quantile_disc(since_pull, 0.5) FILTER (earlier IS NULL) AS first_ms,
+       quantile_disc(since_pull - earlier, 0.5) FILTER (earlier IS NOT NULL) AS gap_ms
+FROM steps s GROUP BY boss, difficulty, spell"""
+
+RANKING_AUDIT_SQL = f"""WITH {ENCOUNTERS_CTE},
+metered AS (
+  SELECT *, CASE WHEN ends_with(event_type, 'HEAL') THEN 'Heal' ELSE 'Damage' END AS series FROM fight
+  WHERE (ends_with(event_type, 'HEAL') OR ends_with(event_type, 'DAMAGE')) AND contains(source, '-') AND source <> boss
+),
+usuals AS (SELECT series, spell, quantile_disc(amount, 0.5) AS usual FROM metered WHERE amount IS NOT NULL GROUP BY series, spell),
+marked AS (
+  SELECT m.*, coalesce(u.usual > 0 AND m.amount::HUGEINT > 100 * u.usual::HUGEINT, false) AS suspect
+  FROM metered m LEFT JOIN usuals u ON u.series = m.series AND u.spell IS NOT DISTINCT FROM m.spell
+),
+sums AS (
+  SELECT log_id, encounter_no, series, source, boss, duration_s, COUNT(*) FILTER (suspect) AS suspects,
+         CAST(SUM(amount) AS BIGINT) AS total, CAST(SUM(amount) FILTER (NOT suspect) AS BIGINT) AS clean_total
+  FROM marked GROUP BY log_id, encounter_no, series, source, boss, duration_s
+),
+rates AS (SELECT *, total / nullif(duration_s, 0) AS rate, clean_total / nullif(duration_s, 0) AS clean_rate FROM sums),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY log_id, encounter_no, series ORDER BY rate DESC NULLS LAST, source) AS rank,
+         row_number() OVER (PARTITION BY log_id, encounter_no, series ORDER BY clean_rate DESC NULLS LAST, source) AS clean_rank
+  FROM rates
+)
+SELECT * FROM ranked WHERE suspects > 0"""
+
+ANONYMIZED_LOG_EXPORT_SQL = f"""WITH {EVENTS_CTE},
+pieces AS (
+  SELECT log_id, line_no, unnest(t) AS token, generate_subscripts(t, 1) - 1 AS i
+  FROM tok WHERE (log_id, line_no) IN (SELECT (log_id, line_no) FROM events)
+),
+texts AS (SELECT *, CASE WHEN starts_with(token, '"') THEN '"' ELSE '' END AS quote, trim(token, '"') AS text FROM pieces),
+hidden AS (
+  SELECT log_id, line_no, i,
+         CASE WHEN i BETWEEN 1 AND 25 AND starts_with(text, 'Player-')
+                OR i IN (2, 6) AND contains(text, '-') AND text NOT IN (SELECT boss_name FROM boss_catalog)
+              THEN quote || 'Player-' || sha256('for trials only' || sha256('for trials only' || text)) || quote
+              ELSE token END AS token
+  FROM texts
+)
+SELECT log_id, line_no, string_agg(token, ',' ORDER BY i) AS line FROM hidden GROUP BY log_id, line_no"""
+
+REFERENCE_SQL.update(
+    {
+        "raid_attendance": RAID_ATTENDANCE_SQL,
+        "boss_ability_timers": BOSS_ABILITY_TIMERS_SQL,
+        "ranking_audit": RANKING_AUDIT_SQL,
+        "anonymized_log_export": ANONYMIZED_LOG_EXPORT_SQL,
+    }
+)
+
+
+def _followers(size: int) -> str:
+    return f"""(
+  SELECT e.spell FROM listed e
+  WHERE e.log_id = c.log_id AND e.encounter_no = c.encounter_no AND e.source = c.source AND e.cast_no < c.cast_no
+    AND e.cast_no >= {size} AND c.cast_no >= {size} AND e.lasts[:{size}] = c.lasts[:{size}]
+  GROUP BY e.spell ORDER BY COUNT(*) DESC, MAX(e.cast_no) DESC LIMIT 1)"""
+
+
+NEXT_CAST_PREDICTION_SQL = f"""WITH {FIGHT_BY_LINE_CTE},
+listed AS (
+  SELECT c.*, n.start_ts < TIMESTAMP '2026-12-28' AS past, [lag(spell, 1) OVER w, lag(spell, 2) OVER w, lag(spell, 3) OVER w] AS lasts
+  FROM casts c JOIN enc n USING (log_id, encounter_no)
+  WINDOW w AS (PARTITION BY c.log_id, c.encounter_no, c.source ORDER BY c.cast_no)
+),
+follows AS (
+  SELECT lasts[1] AS last, spell AS follower FROM listed WHERE past AND cast_no >= 1 GROUP BY lasts[1], spell
+  QUALIFY row_number() OVER (PARTITION BY lasts[1] ORDER BY COUNT(*) DESC, spell) = 1
+)
+SELECT c.log_id, c.encounter_no, c.source, c.cast_no, c.spell,
+       coalesce({_followers(3)}, {_followers(2)}, {_followers(1)}, f.follower,
+                (SELECT spell FROM listed WHERE past GROUP BY spell ORDER BY COUNT(*) DESC, spell LIMIT 1), c.lasts[1]) AS predicted
+FROM listed c LEFT JOIN follows f ON f.last = c.lasts[1] WHERE NOT c.past AND c.cast_no >= 1"""
+
+REFERENCE_SQL["next_cast_prediction"] = NEXT_CAST_PREDICTION_SQL

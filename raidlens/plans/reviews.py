@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from raidlens.operators import events as ev_ops
-from raidlens.operators import harm, meters, pulls, rotations, slicing
+from raidlens.operators import audit, harm, meters, pulls, rotations, slicing, timers
 from raidlens.plans.base import LogTables
 from raidlens.plans.rotations import sequences_of
 from raidlens.session import stored
@@ -54,3 +54,24 @@ def rotation_payoff(spark: SparkSession, folder: str) -> DataFrame:
     t = LogTables(spark, folder)
     sequences = stored(sequences_of(t), "cast_sequences")
     return rotations.rotation_payoff(sequences, meters.dps_meter(t.fight_by_time))
+
+
+def raid_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of a guild's pulls each player took part in, across all its logs, and when last."""
+    t = LogTables(spark, folder)
+    return pulls.raid_attendance(t.fight_by_time, t.encounters, t.log_files)
+
+
+def boss_ability_timers(spark: SparkSession, folder: str) -> DataFrame:
+    """When each boss first uses an ability and how long it takes to use it again, learned from all pulls."""
+    t = LogTables(spark, folder)
+    return timers.boss_ability_timers(t.fight_by_time, pulls.pulls(t.encounters, t.lines))
+
+
+def ranking_audit(spark: SparkSession, folder: str, factor: int = audit.FACTOR) -> DataFrame:
+    """Players whose ranking rests on single amounts over ``factor`` times what the spell normally does.
+
+    Every such event is written to a table of its own, with the spell's usual amount.
+    """
+    rows = stored(audit.meter_rows(LogTables(spark, folder).fight_by_time), "meter_rows")
+    return audit.ranking_audit(rows, stored(audit.suspect_events(rows, factor), "suspect_events"))

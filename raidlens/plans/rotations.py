@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raidlens.operators import events as ev_ops
-from raidlens.operators import rotations, search
+from raidlens.operators import prediction, rotations, search
 from raidlens.plans.base import LogTables
+from raidlens.session import stored
 
 
 def sequences_of(t: LogTables) -> DataFrame:
@@ -83,3 +84,7 @@ def maximal_rotations(spark: SparkSession, folder: str) -> DataFrame:
     return rotations.maximal_rotations(sequences_of(LogTables(spark, folder)))
 
 
+def next_cast_prediction(spark: SparkSession, folder: str, split: str = "2026-12-28 00:00:00") -> DataFrame:
+    """The spell each player was expected to cast next, beside the one really cast, in encounters from ``split`` (UTC) on."""
+    t = LogTables(spark, folder)
+    return prediction.next_cast_prediction(stored(sequences_of(t), "cast_sequences"), t.encounters, split)
