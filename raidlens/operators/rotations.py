@@ -163,7 +163,7 @@ def _longest_frequent_runs(spells: list, min_support: int):
     import numpy as np
 
     size = len(spells)
-    if size < min_support + 1:
+    if size < min_support:
         return 0, []
     _, codes = np.unique(np.asarray(spells, dtype=object), return_inverse=True)
     codes = codes.astype(np.int64) + 1
@@ -188,9 +188,8 @@ def _longest_frequent_runs(spells: list, min_support: int):
         return counts.max() >= min_support
 
     lo, hi = 1, size - min_support + 1
-    if hi < 2 or not frequent(2):
+    if not frequent(1):
         return 0, []
-    lo = 2
     while lo < hi:
         mid = (lo + hi + 1) // 2
         if frequent(mid):
@@ -211,6 +210,8 @@ def _longest_frequent_runs(spells: list, min_support: int):
 def maximal_rotations(sequences: DataFrame, min_support: int = DEFAULT_SUPPORT) -> DataFrame:
     """Each actor's frequent runs of the greatest length, with no length cap.
 
+    Where no two casts in a row repeat often enough, these are single casts that do.
+
     Spark groups the casts by (log_id, encounter_no, source): one actor in one
     fight, a group bounded by the fight. Each group is searched in one
     vectorised pass (see ``_longest_frequent_runs``); a per-level loop of Spark

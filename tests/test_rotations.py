@@ -1,5 +1,6 @@
 """Rotation mining on hand-built cast sequences, checked against brute force."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -62,6 +63,22 @@ def test_maximal_rotations_unbounded(seq, spark):
     assert got["five"] == {(5, "A > B > C > D > E", 6)}
 
 
+def test_maximal_rotations_match_brute_force(spark):
+    draw = random.Random(3)
+    cases = CASES | {str(i): "".join(draw.choices("ABCD", [5, 3, 1, 1], k=draw.randrange(1, 60))) for i in range(30)}
+    cases["no pair"] = "AbAcAdAeAfA"
+    got = {}
+    for r in rotations.maximal_rotations(sequences(spark, cases)).collect():
+        assert r["n"] == len(r["pattern"])
+        got.setdefault(r["source"], {})[r["pattern_text"]] = r["support"]
+    for actor, letters in cases.items():
+        longest = {}
+        for n in range(1, len(letters) + 1):
+            longest = brute(letters, n, n) or longest
+        assert got.get(actor, {}) == longest, actor
+    assert got["no pair"] == {"A": 6}
+
+
 def test_occurrences_start_where_patterns_do(seq):
     pats = rotations.frequent_rotations(seq, 2, 5)
     occ = rotations.rotation_occurrences(seq, pats, 5).where("source = 'seven'").collect()
