@@ -144,6 +144,17 @@ def test_nearest_equals_brute_force(spark):
     assert nearest.top_k(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_rows_that_share_an_id_and_empty_vectors_are_searched_too(spark):
+    rows = [(50, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [0.0, 1.0]), (1, [2.0, -1.0]), (2, []), (3, [-1.0, -1.0]), (100, [])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    want = []
+    for i, (q, v) in enumerate(rows):
+        others = [(-int(65536 * sum(a * b for a, b in zip(v, w))), c) for j, (c, w) in enumerate(rows) if j != i]
+        if q % 50 == 0:
+            want += [(q, k + 1, c, -s) for k, (s, c) in enumerate(sorted(others)[:5])]
+    assert sorted(map(tuple, nearest.top_k(df, F.col("vec_id") % 50 == 0).collect())) == sorted(want)
+
+
 def test_revisits(spark):
     noon = datetime(2026, 5, 1, 12)
 
