@@ -33,3 +33,12 @@ def test_many_logs_in_many_files_take_few_batches_and_folders(spark):
     ingest.stream_lines(spark, source, root, years)
     assert folders(spark, f"{root}/parsed") <= 16
     assert bag(ingest.read_output(spark, root, "events").select(*ev.EVENT_COLUMNS)) == bag(ev.combat_events(lines, years))
+
+
+def test_merging_batches_of_many_logs_writes_few_folders(spark):
+    lines, years = many_logs(spark)
+    root = tempfile.mkdtemp(prefix="raidlens-upsert-")
+    for k in (0, 1, 0):
+        ingest.apply_batch(lines.where(f"line_no % 2 = {k}"), root, years)
+    assert folders(spark, f"{root}/parsed") <= 3 * 16
+    assert bag(ingest.read_output(spark, root, "events").select(*ev.EVENT_COLUMNS)) == bag(ev.combat_events(lines, years))
