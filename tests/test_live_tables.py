@@ -8,7 +8,7 @@ from collections import Counter
 from conftest import lines_df, log_files_df, mini_lines
 
 from raidlens.operators import events as ev
-from raidlens.streaming import ingest
+from raidlens.streaming import ingest, live
 
 LOGS = range(1, 41)
 
@@ -42,3 +42,11 @@ def test_merging_batches_of_many_logs_writes_few_folders(spark):
         ingest.apply_batch(lines.where(f"line_no % 2 = {k}"), root, years)
     assert folders(spark, f"{root}/parsed") <= 3 * 16
     assert bag(ingest.read_output(spark, root, "events").select(*ev.EVENT_COLUMNS)) == bag(ev.combat_events(lines, years))
+
+
+def test_timelines_of_many_logs_lie_in_one_folder_per_batch(spark):
+    lines, years = many_logs(spark)
+    root = tempfile.mkdtemp(prefix="raidlens-live-")
+    ingest.apply_batch(lines, root, years, outputs={"damage_timeline": live.damage_timeline_rows})
+    assert folders(spark, f"{root}/damage_timeline") == 1
+    assert {r["log_id"] for r in ingest.read_output(spark, root, "damage_timeline").collect()} == set(LOGS)
