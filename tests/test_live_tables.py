@@ -58,3 +58,11 @@ def test_encounters_of_many_logs_lie_in_one_folder_per_batch(spark):
     ingest.apply_batch(lines, root, years, outputs={"encounters": live.encounter_rows})
     assert folders(spark, f"{root}/encounters") == 1
     assert {r["log_id"] for r in ingest.read_output(spark, root, "encounters").collect()} == set(LOGS)
+
+
+def test_meters_of_many_logs_lie_in_one_folder_per_batch(spark):
+    lines, years = many_logs(spark)
+    root = tempfile.mkdtemp(prefix="raidlens-live-")
+    ingest.apply_batch(lines, root, years, outputs={"meters": live.meter_rows})
+    assert folders(spark, f"{root}/meters") == 1
+    assert {r["log_id"] for r in ingest.read_output(spark, root, "meters").collect()} == set(LOGS)
