@@ -8,6 +8,7 @@ from collections import Counter
 from conftest import lines_df, log_files_df, mini_lines
 
 from raidlens.operators import events as ev
+from raidlens.sources.tables import read_folders
 from raidlens.streaming import ingest, live
 
 LOGS = range(1, 41)
@@ -66,3 +67,27 @@ def test_meters_of_many_logs_lie_in_one_folder_per_batch(spark):
     ingest.apply_batch(lines, root, years, outputs={"meters": live.meter_rows})
     assert folders(spark, f"{root}/meters") == 1
     assert {r["log_id"] for r in ingest.read_output(spark, root, "meters").collect()} == set(LOGS)
+
+
+def test_parsed_lines_of_a_batch_lie_in_one_folder(spark):
+    lines, years = many_logs(spark)
+    root = tempfile.mkdtemp(prefix="raidlens-live-")
+    ingest.apply_batch(lines, root, years)
+    assert folders(spark, f"{root}/parsed") == 1
+
+
+def test_line_text_is_not_sorted_before_it_is_dealt_out(spark):
+    lines, _ = many_logs(spark)
+    doubled = ev.distinct_lines(lines.unionByName(lines))
+    plan = doubled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange")[1]
+    assert bag(doubled) == bag(lines)
+
+
+def test_folders_that_are_divided_further_are_read_beside_others(spark):
+    root = tempfile.mkdtemp(prefix="raidlens-parts-")
+    spark.range(3).write.parquet(f"{root}/part=a")
+    spark.range(3, 6).selectExpr("id", "id % 2 AS log_group").write.partitionBy("log_group").parquet(f"{root}/part=b")
+    found = read_folders(spark, [f"{root}/part=a", f"{root}/part=b"], "part", "id bigint")
+    assert sorted(map(tuple, found.collect())) == [(i, "a" if i < 3 else "b") for i in range(6)]
