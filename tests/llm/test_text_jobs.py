@@ -94,6 +94,27 @@ def test_gradient_and_probabilities_of_the_model():
     assert np.exp(model.log_probabilities(texts) - model.log_probabilities([texts[0][:-1]])).sum() == pytest.approx(1, rel=1e-3)
 
 
+def test_model_learns_from_every_place_of_a_text():
+    make = np.random.default_rng(4)
+    classes = np.arange(12) % 5
+    table = np.zeros((12, 5), np.float32)
+    model = attention.Model(np.arange(12), classes, table, table, np.zeros(12, np.float32), attention.start(12, 5))
+    texts = [make.integers(0, 11, n) for n in (1, 3, attention.SCORED, 700)]
+    windows, wanted = model.lessons(texts)
+    assert wanted[wanted >= 0].tolist() == classes[np.concatenate(texts)].tolist()
+    # Each wanted place comes right after the last row its window shows it.
+    last = np.concatenate([[11, *t[:-1]] for t in texts])
+    assert windows[:, attention.CONTEXT :][wanted >= 0].tolist() == last.tolist()
+
+
+def test_model_learns_from_short_texts(spark):
+    # Made up for the test: short texts, which a model that only takes long windows would not learn from.
+    docs = spark.createDataFrame([(i, "red green blue") for i in range(8)], "doc_id long, text string")
+    coded = lm.encoded(docs.withColumn("held_out", F.lit(False)), tokens.vocabulary_path(None, lm.VOCABULARY))
+    model = lm.fitted(lm.gathered(coded), coded)
+    assert np.abs(model.weights["out"]).max() > 0
+
+
 def test_base_score_and_counts(spark):
     texts = ["The cat sat", "the dog  sat", None, "the bird"] * 10
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
