@@ -76,6 +76,28 @@ def test_parsed_lines_of_a_batch_lie_in_one_folder(spark):
     assert folders(spark, f"{root}/parsed") == 1
 
 
+def test_a_growing_log_is_read_without_the_logs_beside_it(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="raidlens-live-")
+    log = mini_lines(log_id=0)
+    read = []
+    whole = ingest.current_lines
+
+    def reading(spark, root, names, counted):
+        read.append(ingest.read_batches(spark, root, "parsed", names).count())
+        return whole(spark, root, names, counted)
+
+    monkeypatch.setattr(ingest, "current_lines", reading)
+    thirds = [log[k::3] for k in range(3)]
+    for k, part in enumerate(thirds):
+        beside = [row for i in range(1, 6) for row in mini_lines(log_id=10 * k + i)]
+        beside = beside if k else []
+        read.clear()
+        ingest.apply_batch(lines_df(spark, part + beside), root, None, outputs={"encounters": live.encounter_rows})
+    assert set(read) == {len(thirds[0]) + len(thirds[1])}
+    want = live.encounter_rows(ev.events_with_tokens(lines_df(spark, log)))
+    assert bag(ingest.read_output(spark, root, "encounters").where("log_id = 0")) == bag(want.select(ingest.read_output(spark, root, "encounters").columns))
+
+
 def test_line_text_is_not_sorted_before_it_is_dealt_out(spark):
     lines, _ = many_logs(spark)
     doubled = ev.distinct_lines(lines.unionByName(lines))
