@@ -98,6 +98,27 @@ def test_a_growing_log_is_read_without_the_logs_beside_it(spark, monkeypatch):
     assert bag(ingest.read_output(spark, root, "encounters").where("log_id = 0")) == bag(want.select(ingest.read_output(spark, root, "encounters").columns))
 
 
+def planned(spark, name, build):
+    """Ingests a log in two batches. Returns its stored output and, per batch, the plan of the events it was built from."""
+    root = tempfile.mkdtemp(prefix="raidlens-live-")
+    plans = []
+
+    def seen(events):
+        plans.append(events._jdf.queryExecution().optimizedPlan().toString())
+        return build(events)
+
+    for k in range(2):
+        ingest.apply_batch(lines_df(spark, mini_lines(log_id=1)[k::2]), root, None, outputs={name: seen})
+    return ingest.read_output(spark, root, name), plans
+
+
+def test_live_encounters_are_found_in_events_written_once(spark):
+    found, plans = planned(spark, "encounters", live.encounter_rows)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    want = live.encounter_rows(ev.events_with_tokens(lines_df(spark, mini_lines(log_id=1))))
+    assert bag(found.select(want.columns)) == bag(want)
+
+
 def test_line_text_is_not_sorted_before_it_is_dealt_out(spark):
     lines, _ = many_logs(spark)
     doubled = ev.distinct_lines(lines.unionByName(lines))
