@@ -119,6 +119,13 @@ def test_live_encounters_are_found_in_events_written_once(spark):
     assert bag(found.select(want.columns)) == bag(want)
 
 
+def test_live_meters_are_summed_from_events_written_once(spark):
+    found, plans = planned(spark, "meters", live.meter_rows)
+    assert len(plans) == 2 and not any("Join" in plan for plan in plans)
+    want = live.meter_rows(ev.events_with_tokens(lines_df(spark, mini_lines(log_id=1))))
+    assert bag(found.select(want.columns)) == bag(want)
+
+
 def test_line_text_is_not_sorted_before_it_is_dealt_out(spark):
     lines, _ = many_logs(spark)
     doubled = ev.distinct_lines(lines.unionByName(lines))
